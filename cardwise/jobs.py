@@ -12,9 +12,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwise.operators import campaigns, cards, metrics, reports, scoring
+from cardwise.operators import (
+    campaigns,
+    cards,
+    metrics,
+    quality,
+    registry,
+    reports,
+    scoring,
+    shops,
+    sms,
+    snapshots,
+    trends,
+    value,
+)
+from cardwise.plans import registry as registry_plan
 from cardwise.session import run_folder
-from cardwise.sources.readers import read_table
+from cardwise.sources.readers import read_receipts, read_table
 from cardwise.sources.sinks import write_table
 
 
@@ -113,3 +127,195 @@ def assign_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 def rf_grid(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rf_grid(_segments(spark, folder))
+
+
+# --- shops -----------------------------------------------------------------
+
+def _shops(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "shops")
+
+
+def home_shop(spark: SparkSession, folder: str) -> DataFrame:
+    return shops.home_shop(_receipts(spark, folder), _shops(spark, folder))
+
+
+def rfm_by_home_shop(spark: SparkSession, folder: str) -> DataFrame:
+    r = _receipts(spark, folder)
+    return shops.rfm_by_home_shop(scoring.segment_customers(r), shops.home_shop(r, _shops(spark, folder)))
+
+
+def city_summary(spark: SparkSession, folder: str) -> DataFrame:
+    r = _receipts(spark, folder)
+    return shops.city_summary(r, _shops(spark, folder), scoring.segment_customers(r))
+
+
+def unknown_shop_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return shops.unknown_shop_receipts(_receipts(spark, folder), _shops(spark, folder))
+
+
+def offline_share_by_shop(spark: SparkSession, folder: str) -> DataFrame:
+    return shops.offline_share_by_shop(_receipts(spark, folder), _shops(spark, folder))
+
+
+def discount_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return shops.discount_depth(_receipts(spark, folder), _shops(spark, folder))
+
+
+# --- data quality ----------------------------------------------------------
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Count failing rows per check and write the counts next to the load."""
+    out = run_folder(spark, "data-quality")
+    write_table(quality.data_quality_report(_receipts(spark, folder), _shops(spark, folder)).coalesce(1), out)
+    return spark.read.parquet(out)
+
+
+def duplicate_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_receipts(_receipts(spark, folder))
+
+
+def dedup_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the receipts without exact re-uploads and return the written table."""
+    out = run_folder(spark, "receipts-dedup")
+    write_table(quality.dedup_receipts(_receipts(spark, folder)), out)
+    return read_receipts(spark, out)
+
+
+def reused_doc_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reused_doc_ids(_receipts(spark, folder))
+
+
+def shared_card_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.shared_card_detection(_receipts(spark, folder))
+
+
+# --- trends ----------------------------------------------------------------
+
+def seasonal_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.seasonal_revenue(_receipts(spark, folder))
+
+
+def weekday_hour_load(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.weekday_hour_load(_receipts(spark, folder))
+
+
+def customer_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the per-card monthly spend table partitioned by month and return it."""
+    out = run_folder(spark, "customer-monthly-spend")
+    write_table(trends.customer_monthly_spend(_receipts(spark, folder)), out, partition_by="month")
+    return spark.read.parquet(out).select("card", "month", "receipts", "spend", "last_purchase")
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.cohort_retention(_receipts(spark, folder))
+
+
+def interpurchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.interpurchase_interval(_receipts(spark, folder))
+
+
+def second_purchase_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.second_purchase_conversion(_receipts(spark, folder))
+
+
+def bonus_liability_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.bonus_liability_monthly(_receipts(spark, folder))
+
+
+# --- customer value --------------------------------------------------------
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return value.top_customers(metrics.aggregate_customers(_receipts(spark, folder)), k=100)
+
+
+def abc_by_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    return value.abc_by_revenue_share(metrics.aggregate_customers(_receipts(spark, folder)))
+
+
+def bonus_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return value.bonus_balance(_receipts(spark, folder))
+
+
+def bonus_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    r = _receipts(spark, folder)
+    return value.bonus_by_segment(scoring.segment_customers(r), value.bonus_balance(r))
+
+
+def refund_summary(spark: SparkSession, folder: str) -> DataFrame:
+    r = _receipts(spark, folder)
+    return value.refund_summary(r, scoring.segment_customers(r))
+
+
+# --- snapshots -------------------------------------------------------------
+
+def segment_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.segment_as_of(_receipts(spark, folder), snapshots.DEFAULT_AS_OF)
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.segment_migration(_receipts(spark, folder))
+
+
+def monthly_segment_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.monthly_segment_snapshots(_receipts(spark, folder))
+
+
+# --- card registry ---------------------------------------------------------
+
+def _cards(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "cards")
+
+
+def card_registry_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the registry export into a card dimension stored for this run and return it."""
+    dim = run_folder(spark, "card-dimension")
+    return registry_plan.merge_card_dimension(spark, _cards(spark, folder), dim)
+
+
+def reachable_audience(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.reachable_audience(_segments(spark, folder), registry.current_cards(_cards(spark, folder)))
+
+
+def registered_never_bought(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.registered_never_bought(
+        registry.current_cards(_cards(spark, folder)), metrics.aggregate_customers(_receipts(spark, folder))
+    )
+
+
+def unregistered_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.unregistered_buyers(_segments(spark, folder), _cards(spark, folder))
+
+
+def segment_birth_decade(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.segment_birth_decade(_segments(spark, folder), registry.current_cards(_cards(spark, folder)))
+
+
+# --- SMS mailings ----------------------------------------------------------
+
+def _sms(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sms_log")
+
+
+def sms_delivery_by_wave(spark: SparkSession, folder: str) -> DataFrame:
+    return sms.sms_delivery_by_wave(_sms(spark, folder))
+
+
+def card_contact_history(spark: SparkSession, folder: str) -> DataFrame:
+    return sms.card_contact_history(_sms(spark, folder))
+
+
+def sms_wave_response(spark: SparkSession, folder: str) -> DataFrame:
+    return sms.sms_wave_response(_sms(spark, folder), _receipts(spark, folder))
+
+
+def wave_response_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return sms.wave_response_by_segment(_sms(spark, folder), _receipts(spark, folder))
+
+
+def targeted_mailing_cost(spark: SparkSession, folder: str) -> DataFrame:
+    assigned = campaigns.with_campaign(_segments(spark, folder))
+    return sms.targeted_mailing_cost(assigned, registry.current_cards(_cards(spark, folder)), _sms(spark, folder))
+
+
+def sms_consent_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return sms.sms_consent_violations(_sms(spark, folder), _cards(spark, folder))

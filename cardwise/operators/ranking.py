@@ -56,6 +56,59 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
         return 200
 
 
+def exclusive_prefix_sums(
+    table: DataFrame,
+    key: str,
+    columns: list[str],
+    by: list[str] | tuple[str, ...] = (),
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add ``<c>_before`` and ``<c>_total`` for each column ``c``.
+
+    ``table`` has one row per ``(by..., key)``. ``<c>_before`` sums ``c``
+    over rows of the same group with a smaller key; ``<c>_total`` sums the
+    whole group. Keys are split into ranges at approximate quantiles; a
+    window runs inside each range and per-range totals supply the offsets,
+    so no task ever holds more than about one range of keys.
+    """
+    by = list(by)
+    nb = _bucket_count(table, buckets)
+    if nb > 1:
+        probs = [i / nb for i in range(1, nb)]
+        bounds = table.agg(
+            F.percentile_approx(F.col(key).cast("double"), probs, _ACCURACY).alias("_bounds")
+        )
+        kd = F.col(key).cast("double")
+        bucket = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= kd)), F.lit(0))
+        table = table.crossJoin(F.broadcast(bounds)).withColumn("_bucket", bucket).drop("_bounds")
+    else:
+        table = table.withColumn("_bucket", F.lit(0))
+
+    running = Window.partitionBy(*by, "_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = table.select(
+        *table.columns, *[(F.sum(c).over(running) - F.col(c)).alias(f"_{c}_in") for c in columns]
+    )
+
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
+    totals = table.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_{c}_b") for c in columns])
+    totals = totals.select(
+        *by,
+        "_bucket",
+        *[F.coalesce(F.sum(f"_{c}_b").over(before), F.lit(0)).alias(f"_{c}_off") for c in columns],
+        *[F.sum(f"_{c}_b").over(whole).alias(f"{c}_total") for c in columns],
+    )
+    if not by:
+        # At most ``buckets`` rows: a fixed bound, safe to broadcast.
+        totals = F.broadcast(totals)
+    joined = within.join(totals, [*by, "_bucket"])
+    return joined.select(
+        *[c for c in table.columns if c != "_bucket"],
+        *[(F.col(f"_{c}_off") + F.col(f"_{c}_in")).alias(f"{c}_before") for c in columns],
+        *[f"{c}_total" for c in columns],
+    )
+
+
 def ranked_values(
     df: DataFrame,
     metrics: list[Metric],
@@ -81,42 +134,13 @@ def ranked_values(
         .groupBy(*grp, "key")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-
-    nb = _bucket_count(df, buckets)
-    if nb > 1:
-        probs = [i / nb for i in range(1, nb)]
-        bounds = hist.agg(
-            F.percentile_approx(F.col("key").cast("double"), probs, _ACCURACY).alias("_bounds")
-        )
-        kd = F.col("key").cast("double")
-        bucket = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= kd)), F.lit(0))
-        hist = hist.crossJoin(F.broadcast(bounds)).withColumn("_bucket", bucket).drop("_bounds")
-    else:
-        hist = hist.withColumn("_bucket", F.lit(0))
-
-    running = Window.partitionBy(*grp, "_bucket").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = hist.withColumn("_below", F.sum("cnt").over(running) - F.col("cnt"))
-
-    before = Window.partitionBy(*grp).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (
-        hist.groupBy(*grp, "_bucket")
-        .agg(F.sum("cnt").alias("_btot"))
-        .select(
-            *grp,
-            "_bucket",
-            F.coalesce(F.sum("_btot").over(before), F.lit(0)).alias("_offset"),
-            F.sum("_btot").over(Window.partitionBy(*grp)).alias("n"),
-        )
-    )
-    if not by:
-        # At most len(metrics) * buckets rows: a fixed bound, safe to broadcast.
-        totals = F.broadcast(totals)
-    return within.join(totals, [*grp, "_bucket"]).select(
+    ranked = exclusive_prefix_sums(hist, "key", ["cnt"], by=grp, buckets=buckets)
+    return ranked.select(
         *grp,
         "key",
         "cnt",
-        (F.col("_offset") + F.col("_below")).cast("bigint").alias("worse"),
-        F.col("n").cast("bigint").alias("n"),
+        F.col("cnt_before").cast("bigint").alias("worse"),
+        F.col("cnt_total").cast("bigint").alias("n"),
     )
 
 
