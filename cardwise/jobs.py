@@ -26,9 +26,10 @@ from cardwise.operators import (
     trends,
     value,
 )
+from cardwise.plans import ingest, mailing
 from cardwise.plans import registry as registry_plan
 from cardwise.session import run_folder
-from cardwise.sources.readers import read_receipts, read_table
+from cardwise.sources.readers import read_receipts, read_table, table_path
 from cardwise.sources.sinks import write_table
 
 
@@ -319,3 +320,63 @@ def targeted_mailing_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def sms_consent_violations(spark: SparkSession, folder: str) -> DataFrame:
     return sms.sms_consent_violations(_sms(spark, folder), _cards(spark, folder))
+
+
+# --- jobs that write files -------------------------------------------------
+
+def _offers(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "offers")
+
+
+def campaign_mailing(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one mailing list per campaign and return the rows written."""
+    target = run_folder(spark, "mailing-lists")
+    return mailing.run_campaign_mailing(_segments(spark, folder), _offers(spark, folder), target)
+
+
+def export_mailing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the mailing lists as CSV folders per campaign and read them back with the declared schema."""
+    target = run_folder(spark, "mailing-export")
+    rows = campaigns.campaign_mailing(_segments(spark, folder), _offers(spark, folder))
+    mailing.write_mailing_lists(rows, target)
+    return mailing.read_mailing_lists(spark, target)
+
+
+def segmentation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three spreadsheet summaries and return the stacked report."""
+    target = run_folder(spark, "segmentation-report")
+    return mailing.write_report(_segments(spark, folder), target)
+
+
+def home_shop_mailing_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Mailing rows with home pharmacy, written one folder per (home shop, campaign)."""
+    r = _receipts(spark, folder)
+    rows = mailing.home_shop_mailing(
+        campaigns.campaign_mailing(scoring.segment_customers(r), _offers(spark, folder)),
+        shops.home_shop(r, _shops(spark, folder)),
+    )
+    target = run_folder(spark, "home-shop-lists")
+    mailing.write_home_shop_lists(rows, target)
+    return rows
+
+
+def consented_mailing_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Mailing rows the chain may text, written one list per campaign for the SMS gateway."""
+    rows = registry.consented_mailing_list(
+        campaigns.campaign_mailing(_segments(spark, folder), _offers(spark, folder)),
+        registry.current_cards(_cards(spark, folder)),
+    )
+    target = run_folder(spark, "gateway-lists")
+    mailing.write_gateway_lists(rows, target)
+    return rows
+
+
+def ingest_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the receipts table: clean rows by day, undated rows to quarantine."""
+    root = run_folder(spark, "ingest")
+    return ingest.ingest_from_source(spark, table_path(folder, "receipts"), f"{root}/clean", f"{root}/quarantine")
+
+
+def read_receipts_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the receipts extract into the fixed eight-column schema."""
+    return read_receipts(spark, table_path(folder, "receipts"), format="parquet")

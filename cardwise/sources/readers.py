@@ -80,3 +80,7 @@ def read_receipts(
             raise ValueError(f"unknown receipt columns: {sorted(unknown)}")
         df = df.select(*columns)
     return df
+
+
+# Reference SQL (DuckDB dialect): the stored rows, unchanged.
+READ_RECEIPTS_SQL = "SELECT datetime, shop, card, bonus_earned, bonus_spent, summ, summ_with_disc, doc_id FROM receipts"
