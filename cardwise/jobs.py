@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwise.operators import (
+    approx,
     campaigns,
     cards,
     metrics,
@@ -380,3 +381,17 @@ def ingest_receipts(spark: SparkSession, folder: str) -> DataFrame:
 def read_receipts_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Read the receipts extract into the fixed eight-column schema."""
     return read_receipts(spark, table_path(folder, "receipts"), format="parquet")
+
+
+# --- approximate -----------------------------------------------------------
+
+def approx_customer_count(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_customer_count(_receipts(spark, folder), _shops(spark, folder))
+
+
+def approx_monetary_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_monetary_percentiles(metrics.aggregate_customers(_receipts(spark, folder)))
+
+
+def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_rfm_scores(metrics.recency_table(_receipts(spark, folder)))

@@ -47,6 +47,11 @@ def with_recency(customers: DataFrame, as_of=None) -> DataFrame:
     return out.withColumn("recency_days", F.datediff(F.col("as_of"), F.to_date("last_purchase")))
 
 
+def recency_table(receipts: DataFrame, as_of=None) -> DataFrame:
+    """Per valid card: last purchase, frequency, monetary and recency_days (with ``as_of``)."""
+    return with_recency(aggregate_customers(receipts, as_of), as_of)
+
+
 def recency(receipts: DataFrame, as_of=None) -> DataFrame:
     """Days since each valid card's last purchase, to ``as_of`` or the base's latest purchase date."""
     return with_recency(aggregate_customers(receipts, as_of), as_of).select(
