@@ -17,6 +17,7 @@ from cardwise.operators import (
     campaigns,
     cards,
     metrics,
+    models,
     quality,
     registry,
     reports,
@@ -395,3 +396,21 @@ def approx_monetary_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_rfm_scores(metrics.recency_table(_receipts(spark, folder)))
+
+
+# --- models ----------------------------------------------------------------
+
+def kmeans_rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.kmeans_rfm_clusters(_segments(spark, folder))
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.churn_propensity(_receipts(spark, folder))
+
+
+def sms_response_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.sms_response_model(_sms(spark, folder), _receipts(spark, folder))
+
+
+def next_purchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.next_purchase_forecast(_receipts(spark, folder))
