@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from cardwise.operators import campaigns, reports
 from cardwise.operators.campaigns import CAMPAIGN_MAILING_SQL
 from cardwise.operators.shops import HOME_SHOP_SQL
+from cardwise.sources.readers import CSV_NULL_MARKER
 from cardwise.sources.sinks import export_table
 
 MAILING_SCHEMA = T.StructType(
@@ -46,6 +47,7 @@ def read_mailing_lists(spark: SparkSession, target: str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", CSV_NULL_MARKER)
         .csv(target)
     )
     return df.select(*MAILING_COLUMNS)

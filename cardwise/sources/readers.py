@@ -18,6 +18,11 @@ from pyspark.sql import types as T
 from cardwise.schema import RECEIPTS_SCHEMA, TABLE_SCHEMAS
 
 
+# Null marker for CSV reads: an unquoted empty field takes this value and then
+# reads as null, while a quoted empty field stays an empty string.
+CSV_NULL_MARKER = "\u0000"
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")
@@ -49,7 +54,8 @@ def read_receipts(
     ``options`` carry ``url`` and any partitioning options
     (``partitionColumn``, ``lowerBound``, ``upperBound``, ``numPartitions``)
     needed to read in parallel. CSV is read as text with a header and cast,
-    so empty fields become null while card text stays byte for byte.
+    so unquoted empty fields become null, quoted empty fields stay empty
+    strings, and card text stays byte for byte.
     ``columns`` keeps a subset, letting the scan prune the others.
     """
     fmt = format.lower()
@@ -64,6 +70,9 @@ def read_receipts(
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+            # An unquoted empty field is null and a quoted one ("") an empty
+            # string: the null marker is a character text never holds.
+            "nullValue": CSV_NULL_MARKER,
         }
         opts.update(options)
         df = spark.read.schema(RECEIPTS_SCHEMA).options(**opts).csv(source)
