@@ -128,6 +128,32 @@ def assign_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reports ---------------------------------------------------------------
 
+def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rfm_summary(_segments(spark, folder))
+
+
+def abc_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.abc_summary(_segments(spark, folder))
+
+
+def campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.campaign_summary(campaigns.with_campaign(_segments(spark, folder)))
+
+
+def abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """ABC class per valid card by Monetary alone."""
+    return scoring.abc_classes(metrics.aggregate_customers(_receipts(spark, folder))).select("card", "monetary", "abc_class")
+
+
+def rfm_code(spark: SparkSession, folder: str) -> DataFrame:
+    return _segments(spark, folder).select("card", "r_score", "f_score", "m_score", "rfm_code")
+
+
+def mailing_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign mailing rows (without writing files)."""
+    return campaigns.campaign_mailing(_segments(spark, folder), _offers(spark, folder))
+
+
 def rf_grid(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rf_grid(_segments(spark, folder))
 

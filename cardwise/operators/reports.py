@@ -57,17 +57,17 @@ def _summarise(long: DataFrame, keys: list[str]) -> DataFrame:
 
 def rfm_summary(scored: DataFrame) -> DataFrame:
     """Size and value of each occupied RFM code (at most 125 rows)."""
-    return _summarise(scored, ["rfm_code"]).orderBy("rfm_code")
+    return _summarise(scored, ["rfm_code"])
 
 
 def abc_summary(scored: DataFrame) -> DataFrame:
     """Size and value of classes A, B and C."""
-    return _summarise(scored, ["abc_class"]).orderBy("abc_class")
+    return _summarise(scored, ["abc_class"])
 
 
 def campaign_summary(assigned: DataFrame) -> DataFrame:
     """Reach and value of each campaign; the ``none`` row is the messages saved."""
-    return _summarise(assigned, ["campaign"]).orderBy("campaign")
+    return _summarise(assigned, ["campaign"])
 
 
 def segmentation_report(scored: DataFrame, active_from: int = 3) -> DataFrame:
@@ -120,3 +120,15 @@ SELECT r_score, f_score, count(*) AS customers, avg(CAST(monetary AS DOUBLE)) AS
        avg(CASE WHEN abc_class = 'A' THEN 1.0 ELSE 0.0 END) AS a_share
 FROM ({SEGMENT_CUSTOMERS_SQL}) GROUP BY r_score, f_score
 """
+
+
+def _one_dimension_sql(dimension: str) -> str:
+    return f"""
+SELECT value AS {dimension}, customers, receipts, revenue, customer_share, revenue_share, avg_receipt, avg_recency_days
+FROM ({SEGMENTATION_REPORT_SQL}) WHERE dimension = '{dimension}'
+"""
+
+
+RFM_SUMMARY_SQL = _one_dimension_sql("rfm_code")
+ABC_SUMMARY_SQL = _one_dimension_sql("abc_class")
+CAMPAIGN_SUMMARY_SQL = _one_dimension_sql("campaign")

@@ -359,3 +359,6 @@ SELECT s.score,
        (SELECT min(monetary) FROM seg WHERE m_score >= s.score) AS min_monetary
 FROM s
 """
+
+ABC_CLASSES_SQL = f"SELECT card, monetary, abc_class FROM ({SEGMENT_CUSTOMERS_SQL})"
+RFM_CODE_SQL = f"SELECT card, r_score, f_score, m_score, rfm_code FROM ({SEGMENT_CUSTOMERS_SQL})"

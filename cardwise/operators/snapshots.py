@@ -28,6 +28,8 @@ from cardwise.operators.scoring import (
 from cardwise.schema import MONEY, WIDE_MONEY
 
 DEFAULT_AS_OF = "2024-06-30"
+# Snapshot dates handled in one job (they are broadcast and crossed with the history).
+MAX_SNAPSHOTS = 1000
 
 
 def segment_as_of(receipts: DataFrame, as_of=DEFAULT_AS_OF, levels: int = DEFAULT_LEVELS) -> DataFrame:
@@ -84,7 +86,14 @@ def segment_snapshots(
         history = monthly_history(receipts)
     else:
         history = daily_history(receipts)
-    # The dates are a short list (one row per snapshot), broadcast to every task.
+    # The history is crossed with the dates (a range condition), so the dates
+    # must be a short list broadcast to every task; a long one is refused
+    # rather than planned as a cartesian product.
+    if isinstance(dates, DataFrame):
+        if dates_df.limit(MAX_SNAPSHOTS + 1).count() > MAX_SNAPSHOTS:
+            raise ValueError(f"at most {MAX_SNAPSHOTS} snapshot dates are supported")
+    elif len(dates) > MAX_SNAPSHOTS:
+        raise ValueError(f"at most {MAX_SNAPSHOTS} snapshot dates are supported")
     upto = history.join(F.broadcast(dates_df), history["day"] <= dates_df["as_of"], "inner")
     totals = upto.groupBy("as_of", "card").agg(
         F.max("last_purchase").alias("last_purchase"),

@@ -29,6 +29,12 @@ CASES = {
     "audience_convert": (jobs.audience_convert, campaigns.AUDIENCE_CONVERT_SQL),
     "assign_campaigns": (jobs.assign_campaigns, campaigns.ASSIGN_CAMPAIGNS_SQL),
     "rf_grid": (jobs.rf_grid, reports.RF_GRID_SQL),
+    "rfm_summary": (jobs.rfm_summary, reports.RFM_SUMMARY_SQL),
+    "abc_summary": (jobs.abc_summary, reports.ABC_SUMMARY_SQL),
+    "campaign_summary": (jobs.campaign_summary, reports.CAMPAIGN_SUMMARY_SQL),
+    "abc_classes": (jobs.abc_classes, scoring.ABC_CLASSES_SQL),
+    "rfm_code": (jobs.rfm_code, scoring.RFM_CODE_SQL),
+    "mailing_list": (jobs.mailing_list, campaigns.CAMPAIGN_MAILING_SQL),
 }
 
 
