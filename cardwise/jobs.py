@@ -43,6 +43,14 @@ def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.segment_customers(_receipts(spark, folder))
 
 
+def _stored_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment once and store the table, so jobs needing several passes over
+    the segments read it instead of re-scoring the receipts each time."""
+    out = run_folder(spark, "segments")
+    write_table(_segments(spark, folder), out)
+    return spark.read.parquet(out)
+
+
 # --- card validation -------------------------------------------------------
 
 def classify_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +91,7 @@ def customer_base_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Segment every valid card and write the segments table (one row per card)."""
-    out = run_folder(spark, "segments")
-    write_table(_segments(spark, folder), out)
-    return spark.read.parquet(out)
+    return _stored_segments(spark, folder)
 
 
 def score_cutpoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,11 +379,11 @@ def export_mailing_files(spark: SparkSession, folder: str) -> DataFrame:
 def segmentation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three spreadsheet summaries and return the stacked report."""
     target = run_folder(spark, "segmentation-report")
-    return mailing.write_report(_segments(spark, folder), target)
+    return mailing.write_report(_stored_segments(spark, folder), target)
 
 
 def home_shop_mailing_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Mailing rows with home pharmacy, written one folder per (home shop, campaign)."""
+    """Mailing rows with home pharmacy, written one folder per (home shop, campaign) and read back."""
     r = _receipts(spark, folder)
     rows = mailing.home_shop_mailing(
         campaigns.campaign_mailing(scoring.segment_customers(r), _offers(spark, folder)),
@@ -385,18 +391,18 @@ def home_shop_mailing_lists(spark: SparkSession, folder: str) -> DataFrame:
     )
     target = run_folder(spark, "home-shop-lists")
     mailing.write_home_shop_lists(rows, target)
-    return rows
+    return mailing.read_home_shop_lists(spark, target)
 
 
 def consented_mailing_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Mailing rows the chain may text, written one list per campaign for the SMS gateway."""
+    """Mailing rows the chain may text, written one list per campaign for the SMS gateway and read back."""
     rows = registry.consented_mailing_list(
         campaigns.campaign_mailing(_segments(spark, folder), _offers(spark, folder)),
         registry.current_cards(_cards(spark, folder)),
     )
     target = run_folder(spark, "gateway-lists")
     mailing.write_gateway_lists(rows, target)
-    return rows
+    return mailing.read_gateway_lists(spark, target)
 
 
 def ingest_receipts(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,16 +31,42 @@ MAILING_SCHEMA = T.StructType(
 )
 MAILING_COLUMNS = ["card", "campaign", "offer", "rfm_code", "abc_class"]
 
+# File columns first, then the folder columns, as Spark lays out a
+# partitioned CSV read.
+HOME_SHOP_LIST_SCHEMA = T.StructType(
+    [
+        T.StructField("card", T.StringType(), True),
+        T.StructField("offer", T.StringType(), True),
+        T.StructField("home_shop", T.StringType(), True),
+        T.StructField("campaign", T.StringType(), True),
+    ]
+)
+HOME_SHOP_LIST_COLUMNS = ["card", "campaign", "offer", "home_shop"]
+GATEWAY_LIST_SCHEMA = T.StructType(
+    [
+        T.StructField("card", T.StringType(), True),
+        T.StructField("offer", T.StringType(), True),
+        T.StructField("phone_hash", T.StringType(), True),
+        T.StructField("campaign", T.StringType(), True),
+    ]
+)
+GATEWAY_LIST_COLUMNS = ["card", "campaign", "offer", "phone_hash"]
+
 
 def write_mailing_lists(mailing: DataFrame, target: str) -> None:
     """Write mailing rows as header CSV, one folder per campaign, replacing ``target``."""
     export_table(mailing.select(*MAILING_COLUMNS), target, format="csv", partition_by="campaign")
 
 
-def read_mailing_lists(spark: SparkSession, target: str) -> DataFrame:
-    """Read lists written by :func:`write_mailing_lists`; ``campaign`` comes from the folder name."""
+def read_lists(spark: SparkSession, target: str, schema: T.StructType, columns: list[str]) -> DataFrame:
+    """Read header CSV lists written below ``target``.
+
+    ``schema`` declares the file columns and the folder (partition) columns,
+    so card numbers stay text and folder values such as shop names are not
+    guessed as numbers or dates.
+    """
     df = (
-        spark.read.schema(MAILING_SCHEMA)
+        spark.read.schema(schema)
         .option("header", "true")
         .option("encoding", "UTF-8")
         .option("multiLine", "true")
@@ -50,7 +76,12 @@ def read_mailing_lists(spark: SparkSession, target: str) -> DataFrame:
         .option("nullValue", CSV_NULL_MARKER)
         .csv(target)
     )
-    return df.select(*MAILING_COLUMNS)
+    return df.select(*columns)
+
+
+def read_mailing_lists(spark: SparkSession, target: str) -> DataFrame:
+    """Read lists written by :func:`write_mailing_lists`; ``campaign`` comes from the folder name."""
+    return read_lists(spark, target, MAILING_SCHEMA, MAILING_COLUMNS)
 
 
 def run_campaign_mailing(segments: DataFrame, offers: DataFrame, target: str) -> DataFrame:
@@ -69,6 +100,10 @@ def write_report(segments: DataFrame, target: str) -> DataFrame:
     The summaries are at most 125, 3 and 5 rows, so each is written as a
     single file (``rfm_summary/``, ``abc_summary/``, ``campaign_summary/``)
     for spreadsheet import. Returns the stacked report.
+
+    Each summary is a separate pass over ``segments``; pass a stored
+    segments table (see :func:`cardwise.jobs.segmentation_report`) so the
+    receipts are scored once, not once per file.
     """
     assigned = campaigns.with_campaign(segments)
     parts = {
@@ -83,7 +118,12 @@ def write_report(segments: DataFrame, target: str) -> DataFrame:
 
 def write_home_shop_lists(mailing_with_home: DataFrame, target: str) -> None:
     """Write mailing rows as header CSV, one folder per (home shop, campaign)."""
-    export_table(mailing_with_home, target, format="csv", partition_by=["home_shop", "campaign"])
+    export_table(mailing_with_home.select(*HOME_SHOP_LIST_COLUMNS), target, format="csv", partition_by=["home_shop", "campaign"])
+
+
+def read_home_shop_lists(spark: SparkSession, target: str) -> DataFrame:
+    """Read lists written by :func:`write_home_shop_lists`; a card with no home shop reads back as null."""
+    return read_lists(spark, target, HOME_SHOP_LIST_SCHEMA, HOME_SHOP_LIST_COLUMNS)
 
 
 def home_shop_mailing(mailing: DataFrame, homes: DataFrame) -> DataFrame:
@@ -93,12 +133,20 @@ def home_shop_mailing(mailing: DataFrame, homes: DataFrame) -> DataFrame:
 
 def write_gateway_lists(consented: DataFrame, target: str) -> None:
     """Write the consented lists for the SMS gateway, one folder per campaign."""
-    export_table(consented, target, format="csv", partition_by="campaign")
+    export_table(consented.select(*GATEWAY_LIST_COLUMNS), target, format="csv", partition_by="campaign")
+
+
+def read_gateway_lists(spark: SparkSession, target: str) -> DataFrame:
+    """Read lists written by :func:`write_gateway_lists`."""
+    return read_lists(spark, target, GATEWAY_LIST_SCHEMA, GATEWAY_LIST_COLUMNS)
 
 
 __all__ = [
     "MAILING_COLUMNS",
+    "read_lists",
     "read_mailing_lists",
+    "read_home_shop_lists",
+    "read_gateway_lists",
     "run_campaign_mailing",
     "write_mailing_lists",
     "write_report",
