@@ -90,16 +90,19 @@ def exclusive_prefix_sums(
     )
 
     # Per-range totals: at most ``buckets`` rows per group. The running offset
-    # is a window over this small table ordered by range.
+    # and the group total are windows over this small table with the same
+    # partitioning and order, so they share one exchange and one sort.
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     per_range = table.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_{c}_b") for c in columns])
-    group_totals = per_range.groupBy(*by).agg(*[F.sum(f"_{c}_b").alias(f"{c}_total") for c in columns])
     totals = per_range.select(
         *by,
         "_bucket",
         *[F.coalesce(F.sum(f"_{c}_b").over(before), F.lit(0)).alias(f"_{c}_off") for c in columns],
+        *[F.sum(f"_{c}_b").over(whole).alias(f"{c}_total") for c in columns],
     )
-    totals = totals.join(group_totals, by) if by else totals.crossJoin(F.broadcast(group_totals))
     if not by:
         # At most ``buckets`` rows: a fixed bound, safe to broadcast.
         totals = F.broadcast(totals)
