@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwise.operators.common import with_constants
 from cardwise.operators.cards import valid_receipts
 from cardwise.operators.scoring import FREQUENCY, MONETARY, RECENCY, _with_day
 from cardwise.operators.shops import with_canonical_shop
@@ -64,8 +65,8 @@ def approx_rfm_scores(customers: DataFrame, levels: int = 5, accuracy: int = ACC
     base = _with_day(customers)
     metrics = (RECENCY, FREQUENCY, MONETARY)
     cuts = base.agg(*[F.percentile_approx(m.key(), probs, accuracy).alias(f"_c_{m.name}") for m in metrics])
-    # One row of at most 3 x (levels - 1) values: a fixed size, safe to broadcast.
-    joined = base.crossJoin(F.broadcast(cuts))
+    # One row of at most 3 x (levels - 1) values, attached as constants.
+    joined = with_constants(base, cuts)
 
     def score(m) -> F.Column:
         key = m.key()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwise.operators.common import with_constants
 from cardwise.functions.cards import MISSING, card_key, card_status, is_valid_card
 from cardwise.schema import MONEY, RECEIPT_COLUMNS
 
@@ -52,7 +53,7 @@ def card_status_counts(receipts: DataFrame) -> DataFrame:
         F.count_distinct("_key").alias("distinct_cards"),
         F.coalesce(F.sum("summ_with_disc"), F.lit(0).cast(MONEY)).cast(MONEY).alias("revenue"),
     )
-    return counts.crossJoin(F.broadcast(total)).select(
+    return with_constants(counts, total).select(
         "card_status",
         "receipts",
         F.try_divide(F.col("receipts"), F.col("_total")).cast("double").alias("receipt_share"),

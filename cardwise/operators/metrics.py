@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwise.operators.common import with_constants
 from cardwise.operators.cards import valid_receipts
 from cardwise.schema import MONEY
 
@@ -37,11 +38,11 @@ def with_recency(customers: DataFrame, as_of=None) -> DataFrame:
     """Add ``as_of`` and ``recency_days`` (calendar days from the date of the last purchase).
 
     Without ``as_of`` the reference date is the latest purchase date of the
-    whole base, found by a one-row aggregate that is broadcast back.
+    whole base, found by a one-row aggregate attached as a constant.
     """
     if as_of is None:
         ref = customers.agg(F.max(F.to_date("last_purchase")).alias("as_of"))
-        out = customers.crossJoin(F.broadcast(ref))
+        out = with_constants(customers, ref)
     else:
         out = customers.withColumn("as_of", F.lit(as_of).cast("date"))
     return out.withColumn("recency_days", F.datediff(F.col("as_of"), F.to_date("last_purchase")))

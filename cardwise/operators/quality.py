@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardwise.functions.cards import card_key, card_status, is_valid_card
 from cardwise.functions.dates import calendar_date
-from cardwise.operators.common import share
+from cardwise.operators.common import share, with_constants
 from cardwise.operators.shops import with_canonical_shop
 from cardwise.schema import RECEIPT_COLUMNS
 
@@ -88,7 +88,7 @@ def data_quality_report(receipts: DataFrame, shops: DataFrame) -> DataFrame:
         *[F.count(F.when(cond, 1)).alias(name) for name, cond in flags.items()],
     )
     repeats = row_copies(receipts).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("exact_repeat"))
-    both = counts.crossJoin(repeats)
+    both = with_constants(counts, repeats)
     stacked = F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("rows")) for n in QUALITY_CHECKS])
     return both.select("_all", F.inline(stacked)).select(
         "check", "rows", F.when(F.col("_all") > 0, share(F.col("rows"), F.col("_all"))).alias("share")

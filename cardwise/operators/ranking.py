@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwise.operators.common import with_constants
+
 # Common exact key type of the oriented metrics (ints, longs and money fit).
 KEY = T.DecimalType(38, 2)
 _ACCURACY = 10000
@@ -80,7 +82,7 @@ def exclusive_prefix_sums(
         )
         kd = F.col(key).cast("double")
         bucket = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= kd)), F.lit(0))
-        table = table.crossJoin(F.broadcast(bounds)).withColumn("_bucket", bucket).drop("_bounds")
+        table = with_constants(table, bounds).withColumn("_bucket", bucket).drop("_bounds")
     else:
         table = table.withColumn("_bucket", F.lit(0))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.operators.campaigns import CAMPAIGN_SQL_EXPR, with_campaign
-from cardwise.operators.common import share
+from cardwise.operators.common import share, with_constants
 from cardwise.operators.scoring import SEGMENT_CUSTOMERS_SQL
 from cardwise.schema import WIDE_MONEY
 
@@ -42,7 +42,7 @@ def _summarise(long: DataFrame, keys: list[str]) -> DataFrame:
     totals = grouped.groupBy(*tkeys).agg(
         F.sum("customers").alias("_all_customers"), F.sum("revenue").alias("_all_revenue")
     )
-    joined = grouped.join(F.broadcast(totals), tkeys) if tkeys else grouped.crossJoin(F.broadcast(totals))
+    joined = grouped.join(F.broadcast(totals), tkeys) if tkeys else with_constants(grouped, totals)
     return joined.select(
         *keys,
         "customers",

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwise.operators.cards import valid_receipts
+from cardwise.operators.common import with_constants
 from cardwise.operators.metrics import customer_totals
 from cardwise.operators.ranking import Metric, count_met, key_to_value, least_key_reaching, ranked_values
 from cardwise.schema import MONEY
@@ -109,8 +110,8 @@ def _attach(customers: DataFrame, cuts: DataFrame, by: list[str]) -> DataFrame:
     if by:
         # One row per group; Spark broadcasts it when the measured size allows.
         return customers.join(cuts, by, "left")
-    # A single row: a fixed size, safe to broadcast.
-    return customers.crossJoin(F.broadcast(cuts))
+    # A single row of boundaries, attached as constants.
+    return with_constants(customers, cuts)
 
 
 def _score(metric: Metric, levels: int) -> Column:
@@ -207,7 +208,7 @@ def abc_classes(customers: DataFrame, shares: tuple[int, int, int] = DEFAULT_SHA
         key_to_value(least_key_reaching("m", 100 - a, 100), MONETARY, MONEY).alias(_cut_name("m", "A")),
         key_to_value(least_key_reaching("m", 100 - a - b, 100), MONETARY, MONEY).alias(_cut_name("m", "B")),
     )
-    return customers.crossJoin(F.broadcast(cuts)).select(*customers.columns, abc_expr().alias("abc_class"))
+    return with_constants(customers, cuts).select(*customers.columns, abc_expr().alias("abc_class"))
 
 
 def score_cutpoints(receipts: DataFrame, levels: int = DEFAULT_LEVELS, as_of=None) -> DataFrame:
@@ -264,12 +265,12 @@ def rfm_scores(
     else:
         if as_of is None:
             ref = customers.agg(F.max(F.to_date("last_purchase")).alias("_ref"))
-            base = customers.crossJoin(F.broadcast(ref))
+            base = with_constants(customers, ref)
         else:
             base = customers.withColumn("_ref", F.lit(as_of).cast("date"))
         base = base.withColumn("recency_days", F.datediff(F.col("_ref"), F.to_date("last_purchase")))
         cuts = _cuts_from_table(cutpoints, levels, F.col("_ref"))
-        joined = base.crossJoin(F.broadcast(cuts))
+        joined = with_constants(base, cuts)
         r_met = F.lit(0)
         for s in range(2, levels + 1):
             r_met = r_met + F.when(F.coalesce(F.col("recency_days") <= F.col(f"_r_days_{s}"), F.lit(False)), 1).otherwise(0)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cardwise.functions.dates import calendar_date
 from cardwise.operators.campaigns import CAMPAIGN_SQL_EXPR
 from cardwise.operators.cards import valid_receipts
-from cardwise.operators.common import share
+from cardwise.operators.common import share, with_constants
 from cardwise.operators.registry import CARD_REGISTRY_MERGE_SQL, reachable_flag
 from cardwise.operators.scoring import SEGMENT_CUSTOMERS_SQL
 from cardwise.operators.snapshots import segment_snapshots
@@ -124,8 +124,8 @@ def targeted_mailing_cost(assigned: DataFrame, current: DataFrame, sms_log: Data
     grouped = joined.groupBy("campaign").agg(
         F.count(F.lit(1)).alias("customers"), F.count("_reachable").alias("reachable")
     )
-    # One-row price, broadcast to the handful of campaign rows.
-    return grouped.crossJoin(F.broadcast(average_price(sms_log))).select(
+    # One-row price, a constant for the handful of campaign rows.
+    return with_constants(grouped, average_price(sms_log)).select(
         "campaign", "customers", "reachable", (F.col("reachable") * F.col("avg_price")).cast("double").alias("cost")
     )
 

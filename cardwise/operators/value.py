@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.operators.cards import valid_receipts
-from cardwise.operators.common import share
+from cardwise.operators.common import share, with_constants
 from cardwise.operators.ranking import exclusive_prefix_sums
 from cardwise.operators.scoring import SEGMENT_CUSTOMERS_SQL
 from cardwise.schema import MONEY, WIDE_MONEY
@@ -22,7 +22,7 @@ def top_customers(customers: DataFrame, k: int = 100) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
     kth = customers.select("monetary").orderBy(F.col("monetary").desc()).limit(k).agg(F.min("monetary").alias("_kth"))
-    top = customers.crossJoin(F.broadcast(kth)).filter(F.col("monetary") >= F.col("_kth")).drop("_kth")
+    top = with_constants(customers, kth).filter(F.col("monetary") >= F.col("_kth")).drop("_kth")
     # At most k distinct spends reach the k-th: a bounded table for the rank window.
     spends = top.groupBy("monetary").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.orderBy(F.col("monetary").desc()).rowsBetween(Window.unboundedPreceding, -1)

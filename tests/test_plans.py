@@ -50,8 +50,44 @@ def test_segmentation_scans_only_needed_columns(spark, sf001):
             assert fields <= {"datetime", "card", "summ_with_disc"}, fields
 
 
+def _executed_scans(df) -> list[tuple[str, int]]:
+    """(path, rows read) of every distinct file scan that ran for ``df``.
+
+    Walks the executed plan through adaptive query stages, reused exchanges
+    and subqueries; a reused exchange leads back to the one scan it reuses.
+    """
+    ident = df.sparkSession._jvm.java.lang.System.identityHashCode
+    seen, scans = set(), {}
+    todo = [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        key = ident(node)
+        if key in seen:
+            continue
+        seen.add(key)
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+            continue
+        if kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+            continue
+        if kind in ("ReusedExchangeExec", "ReusedSubqueryExec"):
+            todo.append(node.child())
+            continue
+        if kind == "FileSourceScanExec":
+            rows = node.metrics().get("numOutputRows").get().value()
+            scans[key] = (node.relation().location().rootPaths().head().toString(), rows)
+        for nodes in (node.children(), node.subqueries()):
+            it = nodes.iterator()
+            while it.hasNext():
+                todo.append(it.next())
+    return list(scans.values())
+
+
 def test_segmentation_reads_receipts_once(spark, sf001):
     df = scoring.segment_customers(read_table(spark, sf001, "receipts"))
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert final.count("FileScan parquet") == 1, final
+    scans = _executed_scans(df)
+    assert len(scans) == 1, scans
+    assert scans[0][0].endswith("receipts.parquet") and scans[0][1] > 0, scans
