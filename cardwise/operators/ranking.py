@@ -77,12 +77,16 @@ def exclusive_prefix_sums(
     nb = _bucket_count(table, buckets)
     if nb > 1:
         probs = [i / nb for i in range(1, nb)]
+        # The sums are not needed here; they keep the summed columns in this
+        # aggregate so its input is the same plan as ``table`` and Spark
+        # reuses that exchange instead of shuffling the keys a second time.
         bounds = table.agg(
-            F.percentile_approx(F.col(key).cast("double"), probs, _ACCURACY).alias("_bounds")
+            F.percentile_approx(F.col(key).cast("double"), probs, _ACCURACY).alias("_bounds"),
+            *[F.sum(c).alias(f"_{c}_all") for c in columns],
         )
         kd = F.col(key).cast("double")
         bucket = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= kd)), F.lit(0))
-        table = with_constants(table, bounds).withColumn("_bucket", bucket).drop("_bounds")
+        table = with_constants(table, bounds).withColumn("_bucket", bucket).drop("_bounds", *[f"_{c}_all" for c in columns])
     else:
         table = table.withColumn("_bucket", F.lit(0))
 
