@@ -91,3 +91,23 @@ def test_segmentation_reads_receipts_once(spark, sf001):
     scans = _executed_scans(df)
     assert len(scans) == 1, scans
     assert scans[0][0].endswith("receipts.parquet") and scans[0][1] > 0, scans
+
+
+def test_constants_attach_without_a_join(spark):
+    from pyspark.sql import functions as F
+
+    from cardwise.operators.common import with_constants
+
+    rows = spark.createDataFrame([(1, 10), (2, None), (3, 30)], "k int, v int")
+    totals = rows.agg(F.sum("v").alias("total"), F.max("k").alias("top"))
+    out = with_constants(rows, totals)
+    assert out.columns == ["k", "v", "total", "top"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 10, 40, 3), (2, None, 40, 3), (3, 30, 40, 3)]
+    classes = {n["class"].rsplit(".", 1)[-1] for n in _nodes(out)}
+    assert not {c for c in classes if "Join" in c or "Cartesian" in c}, classes
+
+    # An all-null aggregate gives nulls; an empty frame stays empty.
+    nulls = rows.filter(F.col("v").isNull()).agg(F.sum("v").alias("total"))
+    assert [r["total"] for r in with_constants(rows, nulls).collect()] == [None, None, None]
+    empty = rows.filter(F.lit(False))
+    assert with_constants(empty, totals).count() == 0
