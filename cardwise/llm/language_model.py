@@ -35,7 +35,7 @@ CONTEXTS = 4
 SENTENCE_ENDS, SHORT_WORD = b".!?", 3
 # No word holds a space, so its hash can stand for the end of a text.
 END = b" "
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 5_000_000
 
 CONCENTRATION = 1.0
 # Sampling passes over all words; the first ones only settle the seating.
@@ -74,7 +74,7 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
             words = list(numbers)
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
             row = {
-                "block": (part << 32) + count, "ids": ids, "held": held, "lengths": [len(t) for t in texts], "tokens": np.concatenate(texts).tobytes(),
+                "block": (part << 32) + count, "ids": ids, "held": held, "lengths": [len(t) for t in texts], "tokens": _planes(np.concatenate(texts)),
                 "words": hashes.tobytes(), "contexts": np.fromiter(map(context_of, words), np.uint8, len(words)).tobytes(),
             }
             return pa.RecordBatch.from_pylist([row], schema=schema)
@@ -98,9 +98,15 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     return store(docs.select(F.col("doc_id").cast("long"), "text", held_out).mapInArrow(numbered, _BLOCKS), "lm-blocks")
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second bytes and so on: the high ones are alike and compress well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
 def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of a block, the context of each, the hashes of its words and the length of each text."""
-    tokens, lengths = np.frombuffer(row["tokens"], np.int32), np.array(row["lengths"], np.int64)
+    lengths = np.array(row["lengths"], np.int64)
+    tokens = np.frombuffer(row["tokens"], np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
     contexts = np.frombuffer(row["contexts"], np.uint8)[np.concatenate([[0], tokens[:-1]])]
     contexts[np.cumsum(lengths) - lengths] = 0
     return tokens, contexts, np.frombuffer(row["words"], np.int64), lengths
