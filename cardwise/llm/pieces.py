@@ -10,7 +10,9 @@ already tokenized worth far more than a fast tokenizer.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 
@@ -60,7 +62,8 @@ class ChunkTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.rows: dict[str, int] = {}
+        self.rows: defaultdict[str, int] = defaultdict()
+        self.rows.default_factory = self.rows.__len__  # an unknown chunk takes the next row
         self.ids = np.empty(0, np.int32)
         self.lengths = np.empty(0, np.int64)
         self.starts = np.empty(0, np.int64)
@@ -68,7 +71,6 @@ class ChunkTable:
 
     def _add(self, chunks: list[str]) -> None:
         ids, lengths = self.encode(chunks)
-        self.rows.update(zip(chunks, range(len(self.rows), len(self.rows) + len(chunks))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
@@ -82,12 +84,13 @@ class ChunkTable:
             found = CHUNK.findall(text)
             counts[i] = len(found)
             chunks += found
-        distinct = dict.fromkeys(chunks)
         if self.chars > TABLE_CHARS:
             self._clear()
-        if new := [c for c in distinct if c not in self.rows]:
-            self._add(new)
-        return np.fromiter(map(self.rows.__getitem__, chunks), np.int64, len(chunks)), counts
+        known = len(self.rows)
+        rows = np.fromiter(map(self.rows.__getitem__, chunks), np.int64, len(chunks))
+        if new := len(self.rows) - known:
+            self._add(list(islice(reversed(self.rows), new))[::-1])
+        return rows, counts
 
     def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts`` one after another, and the number of ids of each text."""

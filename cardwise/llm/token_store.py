@@ -17,6 +17,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,19 +52,19 @@ class Packed:
 
 def pack(ids: np.ndarray) -> Packed:
     """Pack non-negative ids; the last block is filled up with its own last id."""
-    rows = np.pad(ids, (0, -len(ids) % BLOCK), mode="edge" if len(ids) else "empty").reshape(-1, BLOCK).astype(np.int64)
-    mins = rows.min(axis=1) if len(rows) else np.empty(0, np.int64)
+    rows = np.pad(ids, (0, -len(ids) % BLOCK), mode="edge" if len(ids) else "empty").reshape(-1, BLOCK).astype("<u4")
+    mins = rows.min(axis=1) if len(rows) else np.empty(0, np.uint32)
     above = rows - mins[:, None]
-    needed = np.frexp(above.astype(np.float64))[1].astype(np.uint8)  # bits of each difference
+    needed = np.frexp(above.astype(np.float64))[1].astype("<u4")  # bits of each difference
     fit = int(np.ceil(FITTING * BLOCK)) - 1
-    widths = np.partition(needed, fit, axis=1)[:, fit] if len(rows) else np.empty(0, np.uint8)
+    widths = np.partition(needed, fit, axis=1)[:, fit] if len(rows) else np.empty(0, np.uint32)
     sizes = widths.astype(np.int64) * BLOCK // 8
     starts = np.cumsum(sizes) - sizes
     payload = np.zeros(int(sizes.sum()), np.uint8)
     for width in np.unique(widths[widths > 0]):
         chosen = np.flatnonzero(widths == width)
-        bits = (above[chosen, :, None] >> np.arange(width)) & 1
-        packed = np.packbits(bits.astype(np.uint8).reshape(len(chosen), -1), axis=1)
+        bits = np.unpackbits(above[chosen].view(np.uint8).reshape(-1, BLOCK, 4), axis=2, count=int(width), bitorder="little")
+        packed = np.packbits(bits.reshape(len(chosen), -1), axis=1, bitorder="little")
         payload[starts[chosen, None] + np.arange(packed.shape[1])] = packed
     block, at = np.nonzero(needed > widths[:, None])
     return Packed(mins, widths, starts, payload, block * BLOCK + at, above[block, at] >> widths[block])
@@ -73,16 +74,17 @@ def unpack(packed: Packed, first: int, last: int) -> np.ndarray:
     """Ids ``first`` to ``last`` (exclusive), reading only the blocks that hold them."""
     low, high = first // BLOCK, -(-last // BLOCK)
     widths, starts = packed.widths[low:high], packed.starts[low:high]
-    above = np.zeros((len(widths), BLOCK), np.int64)
+    above = np.zeros((len(widths), BLOCK), "<u4")
     for width in np.unique(widths[widths > 0]):
         chosen = np.flatnonzero(widths == width)
         taken = packed.payload[starts[chosen, None] + np.arange(int(width) * BLOCK // 8)]
-        bits = np.unpackbits(taken, axis=1).reshape(len(chosen), BLOCK, width)
-        above[chosen] = bits @ (1 << np.arange(width, dtype=np.int64))
+        bits = np.zeros((len(chosen), BLOCK, 32), np.uint8)
+        bits[:, :, :width] = np.unpackbits(taken, axis=1, bitorder="little").reshape(len(chosen), BLOCK, width)
+        above[chosen] = np.packbits(bits, axis=2, bitorder="little").view("<u4")[:, :, 0]
     some = slice(*np.searchsorted(packed.patch_at, [low * BLOCK, high * BLOCK]))
     block, at = np.divmod(packed.patch_at[some] - low * BLOCK, BLOCK)
-    above[block, at] += packed.patch_high[some].astype(np.int64) << widths[block].astype(np.int64)
-    return (above + packed.mins[low:high, None]).ravel()[first - low * BLOCK : last - low * BLOCK]
+    above[block, at] += packed.patch_high[some].astype("<u4") << widths[block]
+    return (above + packed.mins[low:high, None].astype("<u4")).ravel()[first - low * BLOCK : last - low * BLOCK]
 
 
 @lru_cache(maxsize=2)
@@ -96,7 +98,7 @@ def _library_table(path: str) -> ChunkTable:
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
         lengths = np.array([len(x) for x in ids], np.int64)
-        return np.fromiter((i for x in ids for i in x), np.int32, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
 
     return ChunkTable(encode)
 
@@ -106,7 +108,7 @@ def _segment(part: int, number: int, doc_ids: list, ids: list[np.ndarray], lengt
     p = pack(flat)
     row = {
         "part": part, "segment": number, "n_ids": len(flat), "doc_ids": doc_ids, "doc_lengths": np.concatenate(lengths),
-        "mins": p.mins, "widths": p.widths.tobytes(), "starts": p.starts, "payload": p.payload.tobytes(), "patch_at": p.patch_at, "patch_high": p.patch_high,
+        "mins": p.mins, "widths": p.widths.astype(np.uint8).tobytes(), "starts": p.starts, "payload": p.payload.tobytes(), "patch_at": p.patch_at, "patch_high": p.patch_high,
     }
     return pa.RecordBatch.from_pylist([row], schema=_ARROW)
 
