@@ -59,51 +59,70 @@ def _repeat_words(words: Column) -> Column:
     return let(F.sort_array(window), covered)
 
 
-def text_measures(docs: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
-    """Add the counts that rules refer to, all ``long``.
-
-    ``n_words``; ``word_chars`` (code points in words); ``n_symbols`` (any of
-    ``#*$%&|<>``); ``n_lines`` and ``n_dup_lines`` (lines with a word, and
-    those equal to an earlier one); ``n_repeat_words`` (words in three-word
-    windows that occur twice or more); ``n_stop_words``. A null or empty text
-    has 0 of each.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    no_space = F.translate(text, SPACES, "")
+def _measures(text: Column, stop_words: tuple[str, ...]) -> Column:
+    """A struct of the counts that rules refer to, all ``long``."""
+    text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
-    base = docs.withColumns({"_words": F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), "_lines": lines})
-    words = F.col("_words")
-    stops = F.filter(words, lambda w: F.lower(w).isin(*stop_words))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(no_space),
-        "n_symbols": F.length(text) - F.length(F.translate(text, "#*$%&|<>", "")),
-        "n_lines": F.size("_lines"),
-        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_repeat_words": _repeat_words(words),
-        "n_stop_words": F.size(stops),
-    }
-    return base.withColumns({k: v.cast("long") for k, v in counts.items()}).drop("_words", "_lines")
-
-
-def passes(rules: tuple[Rule, ...]) -> Column:
+
+    def counted(parts: Column) -> Column:
+        words, lines = parts["words"], parts["lines"]
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.translate(text, SPACES, "")),
+            "n_symbols": F.length(text) - F.length(F.translate(text, "#*$%&|<>", "")),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": _repeat_words(words),
+            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*stop_words))),
+        }
+        return F.struct(*[v.cast("long").alias(k) for k, v in counts.items()])
+
+    return let(F.struct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"), lines.alias("lines")), counted)
+
+
+def _passes(counts: Column, rules: tuple[Rule, ...]) -> Column:
     """True where every rule's measure exists and lies in its range."""
     verdict = F.lit(True)
     for rule in rules:
-        top, bottom = (F.col(x.strip()) for x in rule.measure.split("/"))
-        ratio = F.try_divide(top.cast("double"), bottom.cast("double"))
-        verdict = verdict & F.coalesce(ratio.between(rule.low, rule.high), F.lit(False))
+        top, bottom = (counts[x.strip()].cast("double") for x in rule.measure.split("/"))
+        verdict = verdict & F.coalesce(F.try_divide(top, bottom).between(rule.low, rule.high), F.lit(False))
     return verdict
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, least_words: int = 50, most_repeated: float = 0.5) -> DataFrame:
-    """Add the measures, ``base_failed`` and ``kept`` to every document.
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
+
+
+def judgement(
+    text: Column, rules: tuple[Rule, ...] = RULES, least_words: int = 50, most_repeated: float = 0.5, stop_words: tuple[str, ...] = STOP_WORDS
+) -> Column:
+    """A struct of a text's counts, ``base_failed`` and ``kept``.
+
+    The counts: ``n_words``; ``word_chars`` (code points in words);
+    ``n_symbols`` (any of ``#*$%&|<>``); ``n_lines`` and ``n_dup_lines`` (lines
+    with a word, and those equal to an earlier one); ``n_repeat_words`` (words
+    in three-word windows that occur twice or more); ``n_stop_words``.
 
     ``base_failed`` marks texts of fewer than ``least_words`` words and texts
     of which more than the share ``most_repeated`` is repeated windows.
     ``kept`` is true for all others that pass every rule. A null or empty text
-    has no words and fails. Repeated rows are judged alike, an empty table
-    gives an empty one, and columns named like a measure are replaced.
+    has 0 of each count and fails.
+
+    It is one expression, in which nothing is evaluated twice. That also holds
+    where Spark moves a filter on ``kept`` down to the scan.
+    """
+
+    def judged(counts: Column) -> Column:
+        failed = (counts["n_words"] < least_words) | (counts["n_repeat_words"] > most_repeated * counts["n_words"])
+        return F.struct(*[counts[c].alias(c) for c in COUNTS], failed.alias("base_failed"), (~failed & _passes(counts, rules)).alias("kept"))
+
+    return let(_measures(text, stop_words), judged)
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """Add the fields of ``judgement`` to every document.
+
+    Repeated rows are judged alike, an empty table gives an empty one, and
+    columns named like a field are replaced.
     """
-    failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    return text_measures(docs).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes(rules))
+    names = (*COUNTS, "base_failed", "kept")
+    return docs.withColumn("_judgement", judgement(F.col("text"))).withColumns({n: F.col("_judgement")[n] for n in names}).drop("_judgement")
