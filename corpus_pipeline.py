@@ -19,7 +19,7 @@ from cardwise.llm.common import bound_batches, read_corpus, store
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge(docs).filter("kept").select(*docs.columns)
+    return docs.filter(quality.judgement(F.col("text"))["kept"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
