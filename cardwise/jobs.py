@@ -237,8 +237,9 @@ def weekday_hour_load(spark: SparkSession, folder: str) -> DataFrame:
 def customer_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-card monthly spend table partitioned by month and return it."""
     out = run_folder(spark, "customer-monthly-spend")
-    write_table(trends.customer_monthly_spend(_receipts(spark, folder)), out, partition_by="month")
-    return spark.read.parquet(out).select("card", "month", "receipts", "spend", "last_purchase")
+    spend = trends.customer_monthly_spend(_receipts(spark, folder))
+    write_table(spend.hint("rebalance", "month"), out, partition_by="month")
+    return spark.read.schema(spend.schema).parquet(out).select("card", "month", "receipts", "spend", "last_purchase")
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,7 +303,7 @@ def _cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def card_registry_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the registry export into a card dimension stored for this run and return it."""
+    """Merge the registry export into a card dimension stored for this run and return its current rows."""
     dim = run_folder(spark, "card-dimension")
     return registry_plan.merge_card_dimension(spark, _cards(spark, folder), dim)
 

@@ -98,8 +98,8 @@ def data_quality_report(receipts: DataFrame, shops: DataFrame) -> DataFrame:
 def shared_card_detection(receipts: DataFrame, limit: int = 20) -> DataFrame:
     """Valid cards with more than ``limit`` valid receipts on some day.
 
-    Daily counts are aggregated per (card, day) first; only flagged cards
-    are then joined with their distinct trimmed shop names.
+    Receipts are reduced to counts per (card, day) and to distinct pairs of
+    card and trimmed shop name before anything is gathered by card.
     """
     valid = receipts.filter(F.col("datetime").isNotNull() & is_valid_card("card")).select(
         card_key("card").alias("card"), calendar_date("datetime").alias("day"), "shop"
@@ -115,10 +115,10 @@ def shared_card_detection(receipts: DataFrame, limit: int = 20) -> DataFrame:
         .filter(F.col("busy_days") > 0)
     )
     shops_used = (
-        valid.join(flagged.select("card"), "card", "left_semi")
-        .select("card", F.btrim("shop", F.lit(" ")).alias("_shop"))
+        valid.select("card", F.btrim("shop", F.lit(" ")).alias("_shop"))
+        .distinct()
         .groupBy("card")
-        .agg(F.count_distinct("_shop").alias("shops_used"))
+        .agg(F.count("_shop").alias("shops_used"))
     )
     return flagged.join(shops_used, "card", "left").select(
         "card",

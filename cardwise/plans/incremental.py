@@ -31,7 +31,7 @@ from cardwise.operators.metrics import customer_totals
 from cardwise.operators.scoring import DEFAULT_LEVELS, DEFAULT_SHARES, SEGMENT_COLUMNS, score_customers
 from cardwise.schema import MONEY
 
-_VERSION = re.compile(r"^v(\d{6})-(.+)-([0-9a-f]{8})$")
+_VERSION = re.compile(r"^v(\d{6,})-(.+)-([0-9a-f]{8})$")
 _BATCH_ID = re.compile(r"^[A-Za-z0-9_.]+$")
 TOTALS_COLUMNS = ["card", "last_purchase", "frequency", "monetary"]
 

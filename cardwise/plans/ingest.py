@@ -13,11 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwise.functions.cards import card_key, card_status
 from cardwise.functions.dates import calendar_date
-from cardwise.schema import RECEIPT_COLUMNS
+from cardwise.schema import RECEIPT_COLUMNS, RECEIPTS_SCHEMA
 from cardwise.sources.readers import read_receipts
+from cardwise.sources.sinks import write_table
 
 CLEAN_COLUMNS = [
     "datetime",
@@ -57,14 +59,15 @@ def quarantined_receipts(receipts: DataFrame) -> DataFrame:
 def ingest_receipts(spark: SparkSession, receipts: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write the clean table partitioned by ``receipt_date`` and the quarantine; return the clean table."""
     clean = clean_receipts(receipts).hint("rebalance", "receipt_date")
-    clean.write.mode("overwrite").partitionBy("receipt_date").parquet(clean_path)
-    quarantined_receipts(receipts).write.mode("overwrite").parquet(quarantine_path)
+    write_table(clean, clean_path, partition_by="receipt_date")
+    write_table(quarantined_receipts(receipts), quarantine_path)
     return read_clean(spark, clean_path)
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    """Read the clean table back in its declared column order."""
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+    """Read the clean table back with its declared schema, which also an empty table has."""
+    schema = T.StructType([*RECEIPTS_SCHEMA.fields, T.StructField("card_status", T.StringType()), T.StructField("receipt_date", T.DateType())])
+    return spark.read.schema(schema).parquet(clean_path).select(*CLEAN_COLUMNS)
 
 
 def ingest_from_source(

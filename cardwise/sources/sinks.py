@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 def write_table(df: DataFrame, path: str, partition_by: list[str] | str | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what was there.
 
-    Overwrite makes a rerun with the same input leave the same table.
+    Overwrite makes a rerun with the same input leave the same table. It
+    always replaces the whole table, also where the session would keep
+    partitions that the new rows don't touch.
     """
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.save(path)
@@ -31,7 +33,7 @@ def export_table(
     Spark writes no byte-order mark: spreadsheet users import as UTF-8.
     """
     fmt = format.lower()
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     if fmt == "csv":
@@ -50,8 +52,3 @@ def export_table(
         writer.parquet(path)
     else:
         raise ValueError(f"unsupported export format: {format!r}")
-
-
-def replace_folder_target(path: str) -> str:
-    """Normalise an export target (no trailing slash) so overwrite replaces the folder itself."""
-    return path.rstrip("/")

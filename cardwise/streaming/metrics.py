@@ -10,7 +10,6 @@ all rows read.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,10 +102,6 @@ def start_shared_card_alerts(
     return _start(agg, checkpoint, handler, available_now)
 
 
-def checkpoint_folder(root: str, name: str) -> str:
-    return os.path.join(root, name)
-
-
 # Reference SQL (DuckDB dialect) of the final tables once every receipt is read.
 STREAMING_DAILY_REVENUE_SQL = """
 WITH dir AS (

@@ -8,7 +8,7 @@ import pytest
 
 from cardwise import jobs
 
-from conftest import duck
+from table_checks import duck
 from cardwise.operators import scoring, shops
 
 

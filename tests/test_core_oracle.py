@@ -7,7 +7,7 @@ import pytest
 from cardwise import jobs
 from cardwise.operators import campaigns, cards, metrics, reports, scoring
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 
 CASES = {
     "classify_cards": (jobs.classify_cards, cards.CLASSIFY_CARDS_SQL),

@@ -9,7 +9,7 @@ from cardwise.operators import campaigns, registry, reports
 from cardwise.plans import ingest, mailing
 from cardwise.sources import readers
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 
 CASES = {
     "campaign_mailing": (jobs.campaign_mailing, campaigns.CAMPAIGN_MAILING_SQL),

@@ -11,7 +11,7 @@ from cardwise import jobs
 from cardwise.operators import models
 from cardwise.sources.readers import read_table
 
-from conftest import duck
+from table_checks import duck
 
 
 def test_next_purchase_forecast_matches_brute_force(spark, odd):

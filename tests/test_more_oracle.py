@@ -7,7 +7,7 @@ import pytest
 from cardwise import jobs
 from cardwise.operators import quality, registry, shops, sms, snapshots, trends, value
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 
 CASES = {
     "home_shop": (jobs.home_shop, shops.HOME_SHOP_SQL),
