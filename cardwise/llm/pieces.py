@@ -25,8 +25,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # Texts are handled in blocks of about so many characters, and the table starts
 # afresh once its chunks hold so many: that bounds a worker's memory.
-BLOCK_CHARS = 2_000_000
-TABLE_CHARS = 10_000_000
+BLOCK_CHARS = 1_000_000
+TABLE_CHARS = 4_000_000
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
