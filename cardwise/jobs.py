@@ -39,16 +39,25 @@ def _receipts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "receipts")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under a fresh run folder and read it back."""
+    out = run_folder(df.sparkSession, name)
+    write_table(df, out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.segment_customers(_receipts(spark, folder))
+    """Segment every valid card once and store the table.
 
+    Reports need different columns of it, often more than once. From the
+    stored table they never score or read the receipts again.
+    """
+    return _stored(scoring.segment_customers(_receipts(spark, folder)), "segments")
 
-def _stored_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Segment once and store the table, so jobs needing several passes over
-    the segments read it instead of re-scoring the receipts each time."""
-    out = run_folder(spark, "segments")
-    write_table(_segments(spark, folder), out)
-    return spark.read.parquet(out)
+
+def _customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per valid card, stored for jobs that both rank and return them."""
+    return _stored(metrics.aggregate_customers(_receipts(spark, folder)), "customers")
 
 
 # --- card validation -------------------------------------------------------
@@ -91,7 +100,7 @@ def customer_base_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Segment every valid card and write the segments table (one row per card)."""
-    return _stored_segments(spark, folder)
+    return _segments(spark, folder)
 
 
 def score_cutpoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +112,7 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.rfm_tiers(_receipts(spark, folder))
+    return scoring.customer_tiers(_customers(spark, folder))
 
 
 # --- audiences and campaigns -----------------------------------------------
@@ -176,12 +185,12 @@ def home_shop(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_by_home_shop(spark: SparkSession, folder: str) -> DataFrame:
     r = _receipts(spark, folder)
-    return shops.rfm_by_home_shop(scoring.segment_customers(r), shops.home_shop(r, _shops(spark, folder)))
+    return shops.rfm_by_home_shop(_segments(spark, folder), shops.home_shop(r, _shops(spark, folder)))
 
 
 def city_summary(spark: SparkSession, folder: str) -> DataFrame:
     r = _receipts(spark, folder)
-    return shops.city_summary(r, _shops(spark, folder), scoring.segment_customers(r))
+    return shops.city_summary(r, _shops(spark, folder), _segments(spark, folder))
 
 
 def unknown_shop_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,11 +270,11 @@ def bonus_liability_monthly(spark: SparkSession, folder: str) -> DataFrame:
 # --- customer value --------------------------------------------------------
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return value.top_customers(metrics.aggregate_customers(_receipts(spark, folder)), k=100)
+    return value.top_customers(_customers(spark, folder), k=100)
 
 
 def abc_by_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
-    return value.abc_by_revenue_share(metrics.aggregate_customers(_receipts(spark, folder)))
+    return value.abc_by_revenue_share(_customers(spark, folder))
 
 
 def bonus_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,12 +283,12 @@ def bonus_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def bonus_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     r = _receipts(spark, folder)
-    return value.bonus_by_segment(scoring.segment_customers(r), value.bonus_balance(r))
+    return value.bonus_by_segment(_segments(spark, folder), value.bonus_balance(r))
 
 
 def refund_summary(spark: SparkSession, folder: str) -> DataFrame:
     r = _receipts(spark, folder)
-    return value.refund_summary(r, scoring.segment_customers(r))
+    return value.refund_summary(r, _segments(spark, folder))
 
 
 # --- snapshots -------------------------------------------------------------
@@ -296,6 +305,14 @@ def monthly_segment_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.monthly_segment_snapshots(_receipts(spark, folder))
 
 
+def rfm_code_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.rfm_code_transitions(_receipts(spark, folder))
+
+
+def grow_receipt_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.grow_receipt_trend(_receipts(spark, folder))
+
+
 # --- card registry ---------------------------------------------------------
 
 def _cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,14 +397,14 @@ def export_mailing_files(spark: SparkSession, folder: str) -> DataFrame:
 def segmentation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three spreadsheet summaries and return the stacked report."""
     target = run_folder(spark, "segmentation-report")
-    return mailing.write_report(_stored_segments(spark, folder), target)
+    return mailing.write_report(_segments(spark, folder), target)
 
 
 def home_shop_mailing_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Mailing rows with home pharmacy, written one folder per (home shop, campaign) and read back."""
     r = _receipts(spark, folder)
     rows = mailing.home_shop_mailing(
-        campaigns.campaign_mailing(scoring.segment_customers(r), _offers(spark, folder)),
+        campaigns.campaign_mailing(_segments(spark, folder), _offers(spark, folder)),
         shops.home_shop(r, _shops(spark, folder)),
     )
     target = run_folder(spark, "home-shop-lists")
@@ -428,7 +445,7 @@ def approx_monetary_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_rfm_scores(metrics.recency_table(_receipts(spark, folder)))
+    return approx.approx_rfm_scores(metrics.with_recency(_customers(spark, folder)))
 
 
 # --- models ----------------------------------------------------------------
@@ -446,4 +463,4 @@ def sms_response_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_purchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return models.next_purchase_forecast(_receipts(spark, folder))
+    return models.next_purchases(_stored(trends.purchase_gaps(_receipts(spark, folder)), "purchase-gaps"))

@@ -108,8 +108,9 @@ def cutpoint_row(
 
 def _attach(customers: DataFrame, cuts: DataFrame, by: list[str]) -> DataFrame:
     if by:
-        # One row per group; Spark broadcasts it when the measured size allows.
-        return customers.join(cuts, by, "left")
+        # One row per snapshot date: bounded by the calendar, and a shuffle on
+        # so few keys would put all customers of a date into one task.
+        return customers.join(F.broadcast(cuts), by, "left")
     # A single row of boundaries, attached as constants.
     return with_constants(customers, cuts)
 
@@ -158,7 +159,7 @@ def score_customers(
     ``rfm_code`` and (with ``shares``) ``abc_class`` to per-card totals.
 
     ``customers`` holds ``last_purchase``, ``frequency`` and ``monetary``.
-    Ranking runs within ``by`` groups; ``as_of`` is a date, a Column, or
+    Ranking runs within ``by`` groups, one per snapshot date; ``as_of`` is a date, a Column, or
     None for the latest purchase date of the group.
     """
     by = list(by)
@@ -285,7 +286,12 @@ def rfm_scores(
 
 def rfm_tiers(receipts: DataFrame, as_of=None) -> DataFrame:
     """The classic three-level variant: High (3), Medium (2) or Low (1) per metric."""
-    scored = score_customers(customer_metrics(receipts, as_of), levels=3, shares=None, as_of=as_of)
+    return customer_tiers(customer_metrics(receipts, as_of), as_of)
+
+
+def customer_tiers(customers: DataFrame, as_of=None) -> DataFrame:
+    """``rfm_tiers`` from the totals per card."""
+    scored = score_customers(customers, levels=3, shares=None, as_of=as_of)
 
     def label(c: str) -> Column:
         return F.when(F.col(c) == 3, "High").when(F.col(c) == 2, "Medium").otherwise("Low")

@@ -14,6 +14,8 @@ equi-join lets adaptive execution split any hot key.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,16 +65,22 @@ def first_delivery(msgs: DataFrame) -> DataFrame:
 
 def wave_responses(delivered: DataFrame, receipts: DataFrame, hours: int = RESPONSE_HOURS) -> DataFrame:
     """Per delivered (wave, card): ``responded`` and ``revenue`` of valid receipts in (t, t + hours]."""
+    # Periods are as long as the response time in days, so a response falls
+    # into the period of its message or the next one.
+    days = math.ceil(hours / 24)
+
+    def period(time: str):
+        return F.floor(F.unix_date(calendar_date(time)) / days)
+
     purchases = (
         valid_receipts(receipts)
         .groupBy("card", "datetime")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("summ_with_disc").alias("_amount"))
-        .withColumn("day", calendar_date("datetime"))
+        .withColumn("period", period("datetime"))
     )
     end = F.col("t") + F.expr(f"INTERVAL {hours} HOURS")
-    span = F.sequence(calendar_date("t"), calendar_date(end))
-    windows = delivered.select("wave", "card", "t", F.explode(span).alias("day"))
-    hits = windows.join(purchases, ["card", "day"]).filter((F.col("datetime") > F.col("t")) & (F.col("datetime") <= end))
+    windows = delivered.select("wave", "card", "t", F.explode(F.array(period("t"), period("t") + 1)).alias("period"))
+    hits = windows.join(purchases, ["card", "period"]).filter((F.col("datetime") > F.col("t")) & (F.col("datetime") <= end))
     per_card = hits.groupBy("wave", "card").agg(F.sum("_n").alias("_hits"), F.sum("_amount").alias("revenue"))
     return delivered.join(per_card, ["wave", "card"], "left").select(
         "wave", "card", "t", F.coalesce(F.col("_hits") > 0, F.lit(False)).alias("responded"), "revenue"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwise.functions.cards import VALID, card_key, card_status
 from cardwise.functions.dates import calendar_date, month_start
@@ -51,8 +52,12 @@ def seasonal_revenue(receipts: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("card").isNotNull(), F.col("_rows"))).alias("card_receipts"),
         F.count("card").cast("bigint").alias("customers"),
     )
-    prev = monthly.select(F.add_months("month", 12).alias("month"), F.col("revenue").alias("_prev"))
-    return monthly.join(prev, "month", "left").select(
+    # Each month is also handed to the same month a year later, where grouping
+    # brings the two together without a second pass over the receipts.
+    own = F.struct("month", F.struct(*monthly.columns[1:]).alias("own"), F.lit(None).cast(WIDE_MONEY).alias("earlier"))
+    later = F.struct(F.add_months("month", 12).alias("month"), F.lit(None).cast(T.StructType(monthly.schema.fields[1:])).alias("own"), F.col("revenue").alias("earlier"))
+    paired = monthly.select(F.inline(F.array(own, later))).groupBy("month").agg(F.max("own").alias("own"), F.max("earlier").alias("_prev"))
+    return paired.filter(F.col("own").isNotNull()).select("month", "own.*", "_prev").select(
         "month",
         "receipts",
         "revenue",
@@ -96,22 +101,25 @@ def cohort_retention(receipts: DataFrame) -> DataFrame:
     )
 
 
-def interpurchase_interval(receipts: DataFrame) -> DataFrame:
-    """Per repeat customer: purchase days, mean, median and largest gap in days between them."""
-    days = card_days(receipts)
+def purchase_gaps(receipts: DataFrame) -> DataFrame:
+    """Per customer: purchase days, the last of them, and mean, median and largest gap in days (null after one day)."""
     ordered = Window.partitionBy("card").orderBy("day")
-    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(ordered)))
-    stats = gaps.groupBy("card").agg(
+    gaps = card_days(receipts).withColumn("gap", F.datediff("day", F.lag("day").over(ordered)))
+    return gaps.groupBy("card").agg(
         F.count(F.lit(1)).alias("purchase_days"),
-        F.min("day").alias("_first"),
-        F.max("day").alias("_last"),
+        F.max("day").alias("last_purchase_day"),
+        share(F.datediff(F.max("day"), F.min("day")), F.count(F.lit(1)) - 1).alias("mean_gap_days"),
         F.median("gap").alias("median_gap_days"),
         F.max("gap").alias("max_gap_days"),
     )
-    return stats.filter(F.col("purchase_days") >= 2).select(
+
+
+def interpurchase_interval(receipts: DataFrame) -> DataFrame:
+    """Per repeat customer: purchase days, mean, median and largest gap in days between them."""
+    return purchase_gaps(receipts).filter(F.col("purchase_days") >= 2).select(
         "card",
         F.col("purchase_days").cast("bigint").alias("purchase_days"),
-        (F.datediff("_last", "_first") / (F.col("purchase_days") - 1)).cast("double").alias("mean_gap_days"),
+        "mean_gap_days",
         F.col("median_gap_days").cast("double").alias("median_gap_days"),
         F.col("max_gap_days").cast("int").alias("max_gap_days"),
     )

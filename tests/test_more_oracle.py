@@ -36,6 +36,8 @@ CASES = {
     "segment_as_of": (jobs.segment_as_of, snapshots.SEGMENT_AS_OF_SQL),
     "segment_migration": (jobs.segment_migration, snapshots.SEGMENT_MIGRATION_SQL),
     "monthly_segment_snapshots": (jobs.monthly_segment_snapshots, snapshots.MONTHLY_SEGMENT_SNAPSHOTS_SQL),
+    "rfm_code_transitions": (jobs.rfm_code_transitions, snapshots.RFM_CODE_TRANSITIONS_SQL),
+    "grow_receipt_trend": (jobs.grow_receipt_trend, snapshots.GROW_RECEIPT_TREND_SQL),
     "card_registry_merge": (jobs.card_registry_merge, registry.CARD_REGISTRY_MERGE_SQL),
     "reachable_audience": (jobs.reachable_audience, registry.REACHABLE_AUDIENCE_SQL),
     "registered_never_bought": (jobs.registered_never_bought, registry.REGISTERED_NEVER_BOUGHT_SQL),

@@ -93,6 +93,47 @@ def test_segmentation_reads_receipts_once(spark, sf001):
     assert scans[0][0].endswith("receipts.parquet") and scans[0][1] > 0, scans
 
 
+# Jobs over segments, customer totals or histories, which are stored in one pass
+# over the receipts, and how many further passes their own detail takes.
+FURTHER_PASSES = {
+    "rfm_tiers": 0,
+    "rfm_code": 0,
+    "assign_campaigns": 0,
+    "rf_grid": 0,
+    "rfm_summary": 0,
+    "abc_summary": 0,
+    "campaign_summary": 0,
+    "reachable_audience": 0,
+    "unregistered_buyers": 0,
+    "targeted_mailing_cost": 0,
+    "top_customers": 0,
+    "approx_rfm_scores": 0,
+    "city_summary": 1,  # receipts by shop
+    "rfm_by_home_shop": 1,  # receipts by shop
+    "bonus_by_segment": 1,  # bonus points
+    "refund_summary": 1,  # refunds
+    "seasonal_revenue": 1,  # its only pass
+    "next_purchase_forecast": 0,
+    "segment_migration": 0,
+    "monthly_segment_snapshots": 0,
+    "rfm_code_transitions": 0,
+}
+
+
+@pytest.mark.parametrize("name", FURTHER_PASSES)
+def test_passes_over_receipts(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    df.collect()
+    scans = [path for path, _ in _executed_scans(df) if path.endswith("receipts.parquet")]
+    assert len(scans) == FURTHER_PASSES[name], scans
+
+
+@pytest.mark.parametrize("name", ["monthly_segment_snapshots", "segment_migration", "rfm_code_transitions"])
+def test_snapshots_join_on_keys_only(spark, sf001, name):
+    classes = {n["class"].rsplit(".", 1)[-1] for n in _nodes(getattr(jobs, name)(spark, sf001))}
+    assert not classes & {"BroadcastNestedLoopJoinExec", "CartesianProductExec"}, classes
+
+
 def test_constants_attach_without_a_join(spark):
     from pyspark.sql import functions as F
 
