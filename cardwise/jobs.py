@@ -10,6 +10,8 @@ or a set of files also write it, under a fresh folder below
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwise.operators import (
@@ -208,10 +210,11 @@ def discount_depth(spark: SparkSession, folder: str) -> DataFrame:
 # --- data quality ----------------------------------------------------------
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Count failing rows per check and write the counts next to the load."""
-    out = run_folder(spark, "data-quality")
-    write_table(quality.data_quality_report(_receipts(spark, folder), _shops(spark, folder)).coalesce(1), out)
-    return spark.read.parquet(out)
+    """Load the receipts, count failing rows per check and write the counts beside the loaded table."""
+    root = run_folder(spark, "ingest")
+    receipts = _receipts(spark, folder)
+    ingest.ingest_receipts(spark, receipts, f"{root}/clean", f"{root}/quarantine")
+    return ingest.report_load(quality.data_quality_report(receipts, _shops(spark, folder)), root, os.path.basename(root))
 
 
 def duplicate_receipts(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwise.operators.common import broadcast_if_small
 from cardwise.operators.scoring import SEGMENT_CUSTOMERS_SQL
 
 CAMPAIGNS = ("retain", "winback", "convert", "grow")
@@ -117,10 +116,10 @@ def mailing_list(assigned: DataFrame, offers: DataFrame) -> DataFrame:
     """Attach each campaign's offer; customers with ``none`` or no offer drop out.
 
     Campaign names match exactly (case-sensitive). The offers table is
-    validated and broadcast when small, else joined by shuffle.
+    validated first; Spark broadcasts it while its size allows.
     """
     offers = check_offers(offers.select("campaign", "offer"))
-    return assigned.join(broadcast_if_small(offers), "campaign", "inner")
+    return assigned.join(offers, "campaign", "inner")
 
 
 def campaign_mailing(scored: DataFrame, offers: DataFrame, active_from: int = 3) -> DataFrame:

@@ -23,6 +23,7 @@ that is broadcast back to score every customer with plain comparisons.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,6 +59,11 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
         return 200
 
 
+def _count_up_to(bounds: Column, key: Column) -> Column:
+    """How many of ``bounds`` do not exceed ``key``; 0 where there are none."""
+    return F.coalesce(F.size(F.filter(bounds, lambda b: b <= key.cast("double"))), F.lit(0))
+
+
 def exclusive_prefix_sums(
     table: DataFrame,
     key: str,
@@ -84,9 +90,17 @@ def exclusive_prefix_sums(
             F.percentile_approx(F.col(key).cast("double"), probs, _ACCURACY).alias("_bounds"),
             *[F.sum(c).alias(f"_{c}_all") for c in columns],
         )
-        kd = F.col(key).cast("double")
-        bucket = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= kd)), F.lit(0))
-        table = with_constants(table, bounds).withColumn("_bucket", bucket).drop("_bounds", *[f"_{c}_all" for c in columns])
+        # Every ``step``-th boundary narrows the search to ``step`` of them.
+        step = math.isqrt(nb)
+        marks = F.filter("_bounds", lambda _, i: (i + 1) % step == 0)
+        below = _count_up_to(F.col("_marks"), F.col(key)) * step
+        bucket = F.col("_below") + _count_up_to(F.slice("_bounds", F.col("_below") + 1, step), F.col(key))
+        table = (
+            with_constants(table, bounds.withColumn("_marks", marks))
+            .withColumn("_below", below)
+            .withColumn("_bucket", bucket)
+            .drop("_bounds", "_marks", "_below", *[f"_{c}_all" for c in columns])
+        )
     else:
         table = table.withColumn("_bucket", F.lit(0))
 

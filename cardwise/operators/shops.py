@@ -3,8 +3,8 @@
 A receipt's canonical shop is the directory shop whose normalised name
 (trimmed, Unicode lower case, 'ё' as 'е') equals the receipt's normalised
 shop text; null or unmatched names have none. The directory is a fixed
-list of pharmacies, so it is broadcast when small and the receipts are
-matched without a shuffle.
+list of pharmacies, which Spark broadcasts while its size allows, so that
+the receipts are matched without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwise.functions.cards import VALID, card_key, card_status, is_valid_card
 from cardwise.functions.dates import month_start
 from cardwise.functions.shops import shop_key
-from cardwise.operators.common import broadcast_if_small, share
+from cardwise.operators.common import share
 from cardwise.operators.scoring import SEGMENT_CUSTOMERS_SQL
 from cardwise.schema import MONEY, WIDE_MONEY
 
@@ -33,7 +33,7 @@ def shop_directory(shops: DataFrame) -> DataFrame:
 
 def with_canonical_shop(receipts: DataFrame, shops: DataFrame) -> DataFrame:
     """Add ``canonical_shop`` and ``city`` (null when the shop text matches no pharmacy)."""
-    directory = broadcast_if_small(shop_directory(shops))
+    directory = shop_directory(shops)
     return receipts.withColumn("_shop_key", shop_key("shop")).join(directory, "_shop_key", "left").drop("_shop_key")
 
 

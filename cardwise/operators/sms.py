@@ -5,10 +5,10 @@ one message, kept once by ``dropDuplicates`` on ``send_id``.
 
 Response to a wave is measured against valid receipts within seven days
 (168 hours) after a card's first delivered message of the wave. The
-delivered (wave, card, t) rows are expanded to the at most eight calendar
-days the window touches and equi-joined with receipts pre-aggregated per
-(card, receipt time); the exact time bounds are then applied. The join key
-is (card, day), so a busy card's receipts spread over its days, and an
+delivered (wave, card, t) rows are expanded to the two seven-day periods the
+window touches and equi-joined with receipts pre-aggregated per (card,
+receipt time); the exact time bounds are then applied. The join key is
+(card, period), so a busy card's receipts spread over its periods, and an
 equi-join lets adaptive execution split any hot key.
 """
 

@@ -39,15 +39,19 @@ def abc_by_revenue_share(customers: DataFrame, shares: tuple[int, int, int] = (2
     with strictly greater (positive) spend: A when ``above < 20% T``, B when
     ``above < 50% T``, else C; non-positive spenders are C. ``cum_share`` is
     ``(above + monetary) / T``. ``above`` is an exact prefix sum over the
-    histogram of distinct spends, joined back on the spend value.
+    histogram of distinct spends, joined back on the spend value. Customers
+    without positive spend have no match there; each gets a negative key of
+    its own, so that the many with a spend of 0 don't meet in one task.
     """
     a, b, _ = shares
     positive = customers.filter(F.col("monetary") > 0)
     hist = positive.groupBy("monetary").agg(F.sum("monetary").alias("amount")).withColumn("_key", -F.col("monetary"))
     ranked = exclusive_prefix_sums(hist, "_key", ["amount"], buckets=buckets).select(
-        "monetary", F.col("amount_before").alias("_above"), F.col("amount_total").alias("_t")
+        F.col("monetary").alias("_spend"), F.col("amount_before").alias("_above"), F.col("amount_total").alias("_t")
     )
-    joined = customers.join(ranked, "monetary", "left")
+    apart = (F.lit(-1) - F.crc32("card")).cast(MONEY)
+    spend = F.when(F.col("monetary") > 0, F.col("monetary")).otherwise(apart)
+    joined = customers.withColumn("_spend", spend.cast(MONEY)).join(ranked, "_spend", "left")
     above, t = F.col("_above"), F.col("_t")
     cls = (
         F.when(F.col("_t").isNull() | (F.col("monetary") <= 0), "C")

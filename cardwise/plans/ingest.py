@@ -64,6 +64,17 @@ def ingest_receipts(spark: SparkSession, receipts: DataFrame, clean_path: str, q
     return read_clean(spark, clean_path)
 
 
+def report_load(report: DataFrame, root: str, load_id: str) -> DataFrame:
+    """Write the quality counts of one load to ``<root>/quality/load_id=<load_id>`` and return them as stored.
+
+    ``root`` also holds the loaded table, so the counts of every load stay
+    beside it. Reporting a load again replaces its own counts only.
+    """
+    path = f"{root}/quality/load_id={load_id}"
+    write_table(report.coalesce(1), path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """Read the clean table back with its declared schema, which also an empty table has."""
     schema = T.StructType([*RECEIPTS_SCHEMA.fields, T.StructField("card_status", T.StringType()), T.StructField("receipt_date", T.DateType())])

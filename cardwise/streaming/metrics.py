@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cardwise.functions.cards import VALID, card_status
 from cardwise.functions.dates import calendar_date
 from cardwise.operators.cards import valid_receipts
-from cardwise.operators.common import broadcast_if_small
 from cardwise.operators.shops import shop_directory
 from cardwise.functions.shops import shop_key
 from cardwise.schema import MONEY, WIDE_MONEY
@@ -53,7 +52,7 @@ def start_customer_metrics(stream: DataFrame, table: str, checkpoint: str, avail
 
 def start_daily_revenue(stream: DataFrame, shops: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Keep receipts, revenue and loyalty receipts per (pharmacy, day) current."""
-    directory = broadcast_if_small(shop_directory(shops))
+    directory = shop_directory(shops)
     rows = stream.filter(F.col("datetime") >= F.lit(FIRST_VALID_DAY).cast("timestamp_ntz"))
     rows = rows.withColumn("_shop_key", shop_key("shop")).join(directory, "_shop_key", "inner")
     agg = rows.groupBy(F.col("canonical_shop").alias("shop"), calendar_date("datetime").alias("day")).agg(

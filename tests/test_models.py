@@ -6,6 +6,7 @@ import datetime as dt
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwise import jobs
 from cardwise.operators import models
@@ -85,3 +86,12 @@ def test_sms_response_model_scores_every_customer(spark, sf001):
     rows = jobs.sms_response_model(spark, sf001).collect()
     assert len(rows) == len({r.card for r in rows}) == jobs.aggregate_customers(spark, sf001).count()
     assert all(0.0 <= r.response_probability <= 1.0 for r in rows)
+
+
+def test_sms_response_model_beats_chance_on_the_last_wave(spark, sf001):
+    rows = models.response_training_set(read_table(spark, sf001, "sms_log"), read_table(spark, sf001, "receipts")).persist()
+    last = rows.agg(F.max("as_of")).first()[0]
+    model = models.fit_logistic(rows.filter(F.col("as_of") < last))
+    scored = model.transform(rows.filter(F.col("as_of") == last)).select(models._positive_probability().alias("p"), "label").collect()
+    rows.unpersist()
+    assert _auc([(r.p, r.label) for r in scored]) > 0.55

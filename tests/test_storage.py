@@ -55,3 +55,11 @@ def test_card_dimension_merges_repeated_partial_and_interrupted_exports(spark, t
     (merged,) = registry.merge_card_dimension(spark, partial, root).collect()
     assert (merged["versions"], merged["updated_at"]) == (3, dt.datetime(2024, 1, 3))
     assert registry.latest_dimension(spark, root).collect() == [merged]
+
+
+def test_quality_counts_stay_beside_the_loaded_table(spark, tmp_path):
+    root = str(tmp_path)
+    for load, rows in (("a", 1), ("b", 2), ("b", 3)):
+        ingest.report_load(spark.createDataFrame([("refund", rows)], "check string, rows long"), root, load)
+    stored = spark.read.parquet(f"{root}/quality").select("load_id", "rows").collect()
+    assert sorted(map(tuple, stored)) == [("a", 1), ("b", 3)]
