@@ -101,15 +101,24 @@ def mix_sources(
     chosen = store(
         taken.withColumnRenamed("source", "_source")
         .join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .select("_source", "source_size", "target", "rate", miss.getField("seed").alias("seed")),
+        .select(
+            F.col("_source").alias("mix_source"),
+            F.col("source_size").alias("mix_source_size"),
+            F.col("target").alias("mix_target"),
+            F.floor("rate").alias("mix_whole"),
+            fraction.alias("mix_fraction"),
+            miss.getField("seed").alias("mix_seed"),
+        ),
         "mix-rates",
     )
-    return plain.join(chosen, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+    # ``plain`` has no names starting with ``mix_``, so none is ambiguous here.
+    extra = _extra(F.xxhash64(plain[id_column], plain["text"]), F.col("mix_seed"), F.col("mix_fraction"))
+    return plain.join(chosen, plain["source"].eqNullSafe(F.col("mix_source")), "left").select(
         *[plain[c] for c in plain.columns],
         word_count(plain["text"]).alias("mix_size"),
-        F.col("source_size").alias("mix_source_size"),
-        F.col("target").alias("mix_target"),
-        (F.floor("rate") + _extra(F.xxhash64(plain[id_column], plain["text"]), F.col("seed"), fraction)).cast("int").alias("mix_copies"),
+        "mix_source_size",
+        "mix_target",
+        (F.col("mix_whole") + extra).cast("int").alias("mix_copies"),
     )
 
 

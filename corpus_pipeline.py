@@ -35,7 +35,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their target weights."""
-    return mixing.emit_copies(mixing.mix_sources(docs)).select(*docs.columns)
+    # The operator replaces columns named mix_...; those of the documents step aside.
+    names = [f"own_{c}" if c.lower().startswith("mix_") else c for c in docs.columns]
+    return mixing.emit_copies(mixing.mix_sources(docs.toDF(*names))).select(*names).toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
