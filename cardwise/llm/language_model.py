@@ -1,25 +1,25 @@
 """Text scores from a hierarchical Pitman-Yor language model.
 
-Words are dishes. There is one restaurant per context (how the word before
-ended), and all of them order from a shared parent, the restaurant of all
-words. A word's customers in a context sit at tables; each table is one
-customer of the parent. Who sits where is unknown and is sampled by Gibbs
-moves: a customer gets up and takes a seat again, at a table in proportion to
-its size less the discount, or at a new one. Predictive probabilities are
-averaged over several samples.
+Words are dishes. There is one restaurant for every preceding word, and all of
+them order from a shared parent, the restaurant of all words. A word's
+customers in a restaurant sit at tables; each table is one customer of the
+parent. Who sits where is unknown and is sampled: in every pass, all customers
+of a word in a restaurant get up and are seated again, given the tables of all
+others. Only the number of tables matters to the model, and its distribution
+is known, so that a million customers are seated in one draw. Predictive
+probabilities are averaged over several samples.
 
 The corpus is first stored as blocks of documents whose words are numbered
-within the block. From then on only distinct words of blocks travel: their
-counts to the model, and their probabilities back to the blocks. Frequent
-words are thus reduced before any exchange, and the seating of one word needs
-only that word's counts and the totals of the restaurants, four pairs of
-numbers.
+within the block. From then on only distinct words and distinct pairs of words
+of blocks travel: their counts to the model, and their probabilities back to
+the blocks. Frequent pairs are thus reduced before any exchange.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,31 +30,23 @@ from pyspark.sql import functions as F
 
 from cardwise.llm.common import bound_batches, store
 
-# Contexts by the word before: sentence ends (and text starts), other signs, short words, long words.
-CONTEXTS = 4
-SENTENCE_ENDS, SHORT_WORD = b".!?", 3
-# No word holds a space, so its hash can stand for the end of a text.
+# No word holds a space, so its hash can stand for the end of a text. It also precedes every text.
 END = b" "
 BLOCK_WORDS = 5_000_000
 
 CONCENTRATION = 1.0
 # Sampling passes over all words; the first ones only settle the seating.
 PASSES, SETTLING = 4, 1
-MOVES = 16
+KEPT = PASSES - SETTLING
+# Up to so many customers, ways to seat them are counted by recursion, beyond by an integral over so many nodes.
+FEW, NODES = 256, 48
+# Numbers of tables are considered until their log weight is this far below the best.
+NEGLIGIBLE = 35.0
 
-_BLOCKS = "block long, ids array<long>, held array<boolean>, lengths array<int>, tokens binary, words binary, contexts binary"
-_COUNTS = [f"n{u}" for u in range(CONTEXTS)]
-_TABLES = [f"t{u}" for u in range(CONTEXTS)]
-_MEANS = [f"p{u}" for u in range(CONTEXTS)]
-
-
-def context_of(word: bytes) -> int:
-    """The context that ``word`` sets for the next one."""
-    if word[-1] in SENTENCE_ENDS:
-        return 0
-    if word[-1] < 128 and not word[-1:].isalnum():
-        return 1
-    return 2 if len(word) <= SHORT_WORD else 3
+_BLOCKS = "block long, ids array<long>, held array<boolean>, lengths array<int>, tokens binary, words binary"
+# What is known of a word: its count, its probability in the parent and the parent's share after it, for each sample.
+_SHARES = [f"p{i}" for i in range(KEPT)] + [f"g{i}" for i in range(KEPT)]
+_FACTS = ["c", *_SHARES]
 
 
 def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -64,7 +56,7 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
         part, count = TaskContext.get().partitionId(), 0
         schema = pa.schema(
             [("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int32()))]
-            + [(c, pa.binary()) for c in ("tokens", "words", "contexts")]
+            + [(c, pa.binary()) for c in ("tokens", "words")]
         )
         numbers: defaultdict[bytes, int] = defaultdict()
         numbers.default_factory = numbers.__len__
@@ -75,7 +67,7 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
             row = {
                 "block": (part << 32) + count, "ids": ids, "held": held, "lengths": [len(t) for t in texts], "tokens": _planes(np.concatenate(texts)),
-                "words": hashes.tobytes(), "contexts": np.fromiter(map(context_of, words), np.uint8, len(words)).tobytes(),
+                "words": hashes.tobytes(),
             }
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
@@ -104,133 +96,169 @@ def _planes(numbers: np.ndarray) -> bytes:
 
 
 def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of a block, the context of each, the hashes of its words and the length of each text."""
+    """Tokens of a block, each with the word before as one number, the hashes of its words and the length of each text.
+
+    A pair's number is that of the word before times the number of words, plus
+    that of the word.
+    """
     lengths = np.array(row["lengths"], np.int64)
     tokens = np.frombuffer(row["tokens"], np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
-    contexts = np.frombuffer(row["contexts"], np.uint8)[np.concatenate([[0], tokens[:-1]])]
-    contexts[np.cumsum(lengths) - lengths] = 0
-    return tokens, contexts, np.frombuffer(row["words"], np.int64), lengths
+    words = np.frombuffer(row["words"], np.int64)
+    pairs = tokens.astype(np.int64)
+    # Every text closes with an end, which is thus also the word before the next text.
+    pairs[1:] += tokens[:-1] * np.int64(len(words))
+    pairs[0] += tokens[lengths[0] - 1] * np.int64(len(words))
+    return tokens, pairs, words, lengths
 
 
 def _training_counts(blocks: DataFrame) -> DataFrame:
-    """Each word's occurrences per context in the training texts."""
+    """How often each ``word`` follows each ``context``, the word before, in the training texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                tokens, contexts, words, lengths = _read(row)
-                training = np.repeat(~np.array(row["held"], bool), lengths)
-                cells = tokens[training].astype(np.int64) * CONTEXTS + contexts[training]
-                counts = np.bincount(cells, minlength=len(words) * CONTEXTS).reshape(-1, CONTEXTS)
-                seen = counts.any(axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(words[seen]), *map(pa.array, counts[seen].T)], names=["word", *_COUNTS])
+                _, pairs, words, lengths = _read(row)
+                seen, counts = np.unique(pairs[np.repeat(~np.array(row["held"], bool), lengths)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words[seen // len(words)]), pa.array(words[seen % len(words)]), pa.array(counts)], names=["context", "word", "n"])
+
+    rows = blocks.select("held", "lengths", "tokens", "words").mapInArrow(counted, "context long, word long, n long")
+    return rows.groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+@lru_cache(maxsize=2)
+def _few_ways(discount: float) -> np.ndarray:
+    """``log_ways`` of up to ``FEW`` customers: a row per number of customers, a column per number of tables."""
+    ways = np.full((FEW + 1, FEW + 1), -np.inf)
+    ways[1, 1] = 0
+    for n in range(1, FEW):
+        t = np.arange(1, n + 1)
+        ways[n + 1, 1 : n + 1] = np.log(n - discount * t) + ways[n, 1 : n + 1]
+        ways[n + 1, 2 : n + 2] = np.logaddexp(ways[n + 1, 2 : n + 2], ways[n, 1 : n + 1])
+    return ways[:, 1:]
+
+
+@lru_cache(maxsize=8192)
+def log_ways(n: int, upto: int, discount: float) -> np.ndarray:
+    """Log weight of all seatings of ``n`` customers at 1, 2, ... ``upto`` tables, up to a constant of ``n``.
+
+    A table of m customers weighs (1 - d)(2 - d)...(m - 1 - d). The sum over
+    seatings at t tables is n! / (d^t t!) times the coefficient of x^n in
+    (1 - (1 - x)^d)^t. It is integrated along a parabola around the cut from 1,
+    through the saddle point, where nothing cancels.
+    """
+    out = np.full(upto, -np.inf)
+    if n <= FEW:
+        out[: min(n, upto)] = _few_ways(discount)[n, : min(n, upto)]
+        return out
+    t = np.arange(1.0, min(upto, n - 1) + 1)
+    low, high = np.full(len(t), -60.0), np.full(len(t), -1e-9)
+    for _ in range(30):
+        middle = (low + high) / 2
+        y = np.exp(middle)
+        above = n * y / -np.expm1(middle) > t * discount * y**discount / -np.expm1(discount * middle)
+        low, high = np.where(above, low, middle), np.where(above, middle, high)
+    y = np.maximum(np.exp(low), 1 / n)
+    power = y**discount
+    bend = t * discount * power * ((1 - discount) * (1 - power) - discount * power) / (1 - power) ** 2 + n * (y / (1 - y)) ** 2
+    step = 0.2 / np.sqrt(np.maximum(1, 2 * bend))
+    turn = 1 + 1j * np.arange(NODES) * step[:, None]
+    x = 1 - y[:, None] * turn**2
+    height = t[:, None] * np.log(1 - power[:, None] * turn ** (2 * discount)) - n * np.log(x)
+    parts = (np.exp(height - height[:, :1].real) * y[:, None] * turn / x).real
+    out[: len(t)] = height[:, 0].real + np.log((parts.sum(axis=1) - parts[:, 0] / 2) * step * 2 / np.pi)
+    if upto >= n:
+        out[n - 1] = n * np.log(discount)
+    return out - np.cumsum(np.log(discount * np.arange(1, upto + 1)))
+
+
+def seat(customers: np.ndarray, tables: np.ndarray, served: np.ndarray, all_served: int, discounts: tuple[float, float], chance: np.ndarray) -> np.ndarray:
+    """Sampled number of tables for each group of ``customers``, all of whom are seated anew.
+
+    Without the group's own tables, its restaurant has ``tables``, its word is
+    ``served`` at so many anywhere, and all words at ``all_served``. ``chance``
+    is a random number from 0 to 1 for each group.
+    """
+    discount, parent_discount = discounts
+    out, waiting, upto = np.ones(len(customers), np.int64), np.flatnonzero(customers > 1), 16
+    while len(waiting):
+        late = []
+        for at in np.array_split(waiting, -(-len(waiting) * upto // (1 << 20))):
+            more = np.arange(1, upto)
+            opened = np.log(CONCENTRATION + discount * (tables[at, None] + more)) + np.log(served[at, None] + more - parent_discount)
+            opened -= np.log(CONCENTRATION + all_served + more)
+            sizes, size_at = np.unique(customers[at], return_inverse=True)
+            weight = np.stack([log_ways(int(n), upto, discount) for n in sizes])[size_at]
+            weight[:, 1:] += np.cumsum(opened, axis=1)
+            weight -= weight.max(axis=1, keepdims=True)
+            done = (customers[at] <= upto) | (weight[:, -1] < -NEGLIGIBLE)
+            sums = np.cumsum(np.exp(weight[done]), axis=1)
+            out[at[done]] = 1 + (sums < chance[at[done], None] * sums[:, -1:]).sum(axis=1)
+            late.append(at[~done])
+        waiting, upto = np.concatenate(late), 4 * upto
+    return out
+
+
+def _sampled(groups: DataFrame, words: DataFrame, all_served: int, discounts: tuple[float, float], number: int) -> DataFrame:
+    """``groups`` with new numbers of tables ``t``, given those of all others."""
+    names = groups.columns
 
-    columns = blocks.select("held", "lengths", "tokens", "words", "contexts")
-    rows = columns.mapInArrow(counted, "word long, " + ", ".join(f"{c} long" for c in _COUNTS))
-    return rows.groupBy("word").agg(*[F.sum(c).alias(c) for c in _COUNTS])
+    def resampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, t, sum_t, tables, served, chance = (batch.column(c).to_numpy() for c in ("n", "t", "sum_t", "tables", "served", "chance"))
+            new = seat(n, tables - t, served - t, all_served, discounts, chance)
+            sums = sum_t + new if number >= SETTLING else sum_t
+            yield pa.RecordBatch.from_arrays([batch.column("context"), batch.column("word"), batch.column("n"), pa.array(new), pa.array(sums)], names=names)
 
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(number), "context", "word"), 11) * F.lit(2.0**-53)
+    here = words.select(F.col("word").alias("context"), "tables")
+    known = groups.join(words.select("word", "served"), "word").join(here, "context").withColumn("chance", chance)
+    return known.mapInArrow(resampled, groups.schema)
 
-def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator, moves: int = MOVES) -> np.ndarray:
-    """Sampled number of tables for each group of two or more ``customers``.
 
-    ``new_table`` is the weight of a new table. The start is near the expected
-    number of tables; then one customer of every group at a time gets up and
-    sits down again, ``moves`` times.
-    """
-    n, cells = customers, np.arange(len(customers))
-    tables = np.clip(np.rint(1 + new_table * np.log1p((n - 1) / (new_table + 1 - discount))), 1, n).astype(np.int64)
-    room = tables + moves
-    starts = np.cumsum(room) - room
-    owner = np.repeat(cells, room)
-    used = np.arange(len(owner)) - starts[owner] < tables[owner]
-    share = np.where(used, rng.gamma(1 - discount, size=len(owner)) + 1e-12, 0)
-    sizes = used + np.floor(share / np.add.reduceat(share, starts)[owner] * (n - tables)[owner] * (1 - 1e-12)).astype(np.int64)
-    sizes[starts] += n - np.add.reduceat(sizes, starts)
-    free = starts + tables
-    for _ in range(moves):
-        ends = np.cumsum(sizes)
-        first = ends[starts] - sizes[starts]
-
-        def table_of_anyone(which: np.ndarray) -> np.ndarray:
-            return np.searchsorted(ends, first[which] + (rng.random(len(which)) * n[which]).astype(np.int64), side="right")
-
-        before = sizes.copy()
-        left = table_of_anyone(cells)
-        sizes[left] -= 1
-        tables -= sizes[left] == 0
-        opens = rng.random(len(n)) * (new_table + n - 1 - discount * tables) < new_table
-        sizes[free[opens]] = 1
-        free += opens
-        tables += opens
-        waiting = cells[~opens]
-        while len(waiting):
-            # A table found through one of its customers is taken with (size - discount) / size.
-            at = table_of_anyone(waiting)
-            sits = rng.random(len(at)) * before[at] < sizes[at] - discount
-            sizes[at[sits]] += 1
-            waiting = waiting[~sits]
-    return tables
-
-
-def _sampled(model: DataFrame, totals: dict, number: int) -> DataFrame:
-    """``model`` with new numbers of tables, given those of all other words."""
-    opening = np.array([CONCENTRATION + totals["discount"] * totals[t] for t in _TABLES])
-    discount, parent = totals["discount"], CONCENTRATION + sum(totals[t] for t in _TABLES)
+def _word_totals(groups: DataFrame) -> DataFrame:
+    """Per word its count ``c``, the tables it is ``served`` at, and the ``guests`` and ``tables`` of the restaurant it names."""
+    dishes = groups.groupBy("word").agg(F.sum("n").alias("c"), F.sum("t").alias("served"))
+    places = groups.groupBy(F.col("context").alias("word")).agg(F.sum("n").alias("guests"), F.sum("t").alias("tables"))
+    return store(dishes.join(places, "word", "left").fillna(0), "lm-words")
 
-    def resampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word = batch.column("word").to_numpy()
-            counts, tables = (np.column_stack([batch.column(c).to_numpy() for c in names]) for names in (_COUNTS, _TABLES))
-            rng = np.random.default_rng([number, *(word[:1].view(np.uint32))])
-            weight = opening * ((tables.sum(axis=1, keepdims=True) - discount) / parent)
-            many = counts > 1
-            tables = np.minimum(counts, 1)
-            if many.any():
-                tables[many] = seat(counts[many], weight[many], discount, rng)
-            columns = [pa.array(word), *map(pa.array, counts.T), *map(pa.array, tables.T), *[batch.column(p) for p in _MEANS]]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", *_COUNTS, *_TABLES, *_MEANS])
-
-    return model.mapInArrow(resampled, model.schema)
-
-
-def _totals(model: DataFrame, discount: float) -> dict:
-    sums = model.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _COUNTS + _TABLES]).first()
-    return sums.asDict() | {"discount": discount}
-
-
-def _probabilities(totals: dict) -> tuple[list[Column], list[float]]:
-    """Probability of a word in each context, and that of any word never seen, for one sample."""
-    d, parent = totals["discount"], CONCENTRATION + sum(totals[t] for t in _TABLES)
-    tables = sum((F.col(t) for t in _TABLES[1:]), F.col(_TABLES[0]))
-    known, unknown = [], []
-    for n, t in zip(_COUNTS, _TABLES):
-        shared = (CONCENTRATION + d * totals[t]) / (CONCENTRATION + totals[n])
-        known.append((F.col(n) - d * F.col(t)) / (CONCENTRATION + totals[n]) + shared * (tables - d) / parent)
-        unknown.append(shared * (CONCENTRATION + d * totals["words"]) / parent)
-    return known, unknown
-
-
-def train(counts: DataFrame) -> tuple[DataFrame, list[float], int, int]:
-    """Average the samples: per word its count ``c`` and its probability by context, ``p0`` and so on.
-
-    Also returns the probabilities of an unknown word by context, the number
-    of training tokens and the number of distinct ones.
+
+def _discount(rows: DataFrame, count: str) -> float:
+    """The usual estimate from how many counts are one and two."""
+    once, twice = rows.agg(F.count_if(F.col(count) == 1), F.count_if(F.col(count) == 2)).first()
+    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+
+
+def train(counts: DataFrame) -> tuple[DataFrame, DataFrame, list[float], int, int]:
+    """Sample the seating of ``counts``: how often (``n``) each ``word`` follows each ``context``.
+
+    Returns two tables. Per word: its count ``c``, its probability in the
+    parent (``p0`` and so on, one per sample) and the share that the parent has
+    in what follows the word (``g0`` and so on). Per pair: ``own``, what the
+    restaurant itself adds to the probability. The probability of a word after
+    another is ``own`` plus the mean of ``g`` times ``p``. Also returns ``p`` of
+    an unknown word, the number of training tokens and of distinct ones.
     """
-    one_table_each = [F.least(F.col(n), F.lit(1)).cast("long").alias(t) for n, t in zip(_COUNTS, _TABLES)]
-    model = store(counts.select("word", *_COUNTS, *one_table_each, *[F.lit(0.0).alias(p) for p in _MEANS]), "lm-counts")
-    total = sum((F.col(n) for n in _COUNTS[1:]), F.col(_COUNTS[0]))
-    once, twice = model.agg(F.count_if(total == 1), F.count_if(total == 2)).first()
-    # The usual estimate of the discount from how many words occur once and twice.
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    totals, unknown, kept = _totals(model, discount), np.zeros(CONTEXTS), PASSES - SETTLING
+    counts = store(counts.select("context", "word", "n"), "lm-counts")
+    # A lone customer has a table of its own, whatever the others do.
+    alone = counts.filter("n = 1").select("*", F.lit(1).cast("long").alias("t"), F.lit(KEPT).cast("long").alias("sum_t"))
+    groups = counts.filter("n > 1").select("*", F.lit(1).cast("long").alias("t"), F.lit(0).cast("long").alias("sum_t"))
+    words = _word_totals(alone.unionByName(groups))
+    discounts = discount, parent_discount = _discount(counts, "n"), _discount(words, "served")
+    samples, unknown = words.select("word", "c", "guests"), []
     for number in range(PASSES):
-        model = store(_sampled(model, totals, number), "lm-seating")
-        totals = _totals(model, discount)
+        all_served = words.agg(F.coalesce(F.sum("served"), F.lit(0))).first()[0]
+        groups = store(_sampled(groups, words, all_served, discounts, number), "lm-seating")
+        words = _word_totals(alone.unionByName(groups))
         if number >= SETTLING:
-            known, new = _probabilities(totals)
-            model = model.withColumns({p: F.col(p) + k / kept for p, k in zip(_MEANS, known)})
-            unknown += np.array(new) / kept
-    return model.select("word", total.alias("c"), *_MEANS), unknown.tolist(), sum(totals[n] for n in _COUNTS), totals["words"]
+            all_served, distinct, tokens = words.agg(F.coalesce(F.sum("served"), F.lit(0)), F.count("*"), F.coalesce(F.sum("c"), F.lit(0))).first()
+            chance = (F.col("served") - parent_discount) / (CONCENTRATION + all_served)
+            share = (CONCENTRATION + discount * F.col("tables")) / (CONCENTRATION + F.col("guests"))
+            samples = samples.join(words.select("word", chance.alias(f"p{len(unknown)}"), share.alias(f"g{len(unknown)}")), "word")
+            unknown.append((CONCENTRATION + parent_discount * distinct) / (CONCENTRATION + all_served))
+    own = (F.col("n") - discount * F.col("sum_t") / KEPT) / (CONCENTRATION + F.col("guests"))
+    guests = words.select(F.col("word").alias("context"), "guests")
+    pairs = alone.unionByName(groups).join(guests, "context").select("context", "word", own.alias("own"))
+    return samples.select("word", *_FACTS), pairs, unknown, tokens, distinct
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -246,7 +274,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     bound_batches(docs.sparkSession)
     blocks = _blocks(docs, held_out)
-    model, unknown, tokens, distinct = train(_training_counts(blocks))
+    words_known, pairs_known, unknown, tokens, distinct = train(_training_counts(blocks))
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,22 +283,40 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 places = np.arange(len(hashes), dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), block.as_py())), pa.array(places), pa.array(hashes)], names=["block", "at", "word"])
 
-    known = blocks.select("block", "words").mapInArrow(asked, "block long, at int, word long").join(model, "word")
-    answers = known.select("block", "at", "c", *[F.col(p).cast("float").alias(p) for p in _MEANS])
+    def asked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                _, pairs, words, _ = _read(row)
+                seen = np.unique(pairs)
+                places = np.arange(len(seen), dtype=np.int32) + np.int32(len(_FACTS) * len(words))
+                columns = [pa.array(np.full(len(seen), row["block"])), pa.array(places), pa.array(words[seen // len(words)]), pa.array(words[seen % len(words)])]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "at", "context", "word"])
+
+    # Answers are single numbers with their places: the facts of each word in turn, then one number per pair.
+    facts = F.posexplode(F.array(*[F.col(c).cast("double") for c in _FACTS])).alias("fact", "value")
+    of_words = blocks.select("block", "words").mapInArrow(asked, "block long, at int, word long").join(words_known, "word").select("block", "at", facts)
+    pair = F.xxhash64("context", "word").alias("pair")
+    questions = blocks.select("block", "lengths", "tokens", "words").mapInArrow(asked_pairs, "block long, at int, context long, word long")
+    of_pairs = questions.select("block", "at", pair).join(pairs_known.select(pair, "own"), "pair").select("block", "at", F.col("own").alias("value"))
+    answers = of_words.select("block", (F.col("at") * len(_FACTS) + F.col("fact")).alias("at"), "value").unionByName(of_pairs)
 
     def scored(texts: pa.Table, found: pa.Table) -> pa.Table:
         parts = [_scores(row, found) for row in texts.to_pylist()]
         return pa.concat_tables(parts)
 
     def _scores(row: dict, found: pa.Table) -> pa.Table:
-        of_token, contexts, words, lengths = _read(row)
-        at = found["at"].to_numpy()
-        count, chance = np.zeros(len(words)), np.tile(unknown, (len(words), 1))
-        count[at] = found["c"].to_numpy()
-        chance[at] = np.column_stack([found[p].to_numpy() for p in _MEANS])
+        of_token, pairs, words, lengths = _read(row)
+        seen, pair_at = np.unique(pairs, return_inverse=True)
+        # Without an answer, a word has no count, the probability of the unknown, and all that follows it comes from the parent.
+        values = np.concatenate([np.tile([0.0, *unknown, *[1.0] * KEPT], len(words)), np.zeros(len(seen))])
+        values[found["at"].to_numpy()] = found["value"].to_numpy()
+        of_word, own = values[: len(_FACTS) * len(words)].reshape(-1, len(_FACTS)), values[len(_FACTS) * len(words) :]
+        count, chance, share = of_word[:, 0], of_word[:, 1 : 1 + KEPT], of_word[:, 1 + KEPT :]
+        for i in range(KEPT):
+            own += share[seen // len(words), i] * chance[seen % len(words), i] / KEPT
         starts = np.cumsum(lengths) - lengths
         base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        per_text = [np.add.reduceat(x, starts) for x in ((count > 0)[of_token].astype(np.int64), base[of_token], np.log10(chance)[of_token, contexts])]
+        per_text = [np.add.reduceat(x, starts) for x in ((count > 0)[of_token].astype(np.int64), base[of_token], np.log10(own)[pair_at])]
         columns = [pa.array(row["ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(lengths), pa.array(per_text[0])]
         columns += [pa.array(np.full(len(lengths), tokens, np.int64)), pa.array(per_text[1]), pa.array(per_text[2])]
         return pa.Table.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
