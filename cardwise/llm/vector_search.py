@@ -73,7 +73,10 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
 def search_block(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best candidates of each query: rows of query id, candidate id and score."""
+    """The ``k`` best candidates of each query: rows of query id, candidate id and score.
+
+    An id that several rows share takes one place, with its best score.
+    """
     order = np.argsort(-(vectors.astype(np.float64) ** 2).sum(axis=1), kind="stable")
     ids, vectors = ids[order], vectors[order]
     q, v = queries @ axes, vectors @ axes
@@ -104,6 +107,9 @@ def search_block(
         good = scores >= floor[open_[rows]]
         found = np.column_stack([open_[rows[good]], scores[good], ids[part][columns[good]]])
         best = np.concatenate([best, found])
+        # Copies of a candidate must not take places from others, nor raise the floor.
+        best = best[np.lexsort((-best[:, 1], best[:, 2], best[:, 0]))]
+        best = best[np.concatenate([[True], (best[1:, [0, 2]] != best[:-1, [0, 2]]).any(axis=1)])]
         best = best[np.lexsort((best[:, 2], -best[:, 1], best[:, 0]))]
         starts = np.searchsorted(best[:, 0], best[:, 0])
         best = best[np.arange(len(best)) - starts < k]
