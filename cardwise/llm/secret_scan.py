@@ -40,8 +40,8 @@ KINDS = ("assign", "access", "hex", "random")
 
 
 def is_known(value: str) -> bool:
-    """True for digests, UUIDs, identifiers and whatever has no digit or no letter."""
-    if value.isdigit() or not any(c.isdigit() for c in value):
+    """True for digests, UUIDs, identifiers, numbers and rows of signs."""
+    if value.isdigit() or not any(c.isalnum() for c in value):
         return True
     digest = len(value) in DIGEST_LENGTHS and re.fullmatch("[0-9A-Fa-f]+", value)
     return bool(digest or UUID.fullmatch(value) or IDENTIFIER.fullmatch(value))
