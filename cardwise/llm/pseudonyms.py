@@ -14,6 +14,10 @@ each match is mapped by a higher-order function, and the parts are joined.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,11 @@ PATTERNS = {
     "ssn": r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|3[47][0-9]{2}[ -][0-9]{6}[ -][0-9]{5})(?![0-9A-Za-z])",
     "date": rf"(?<![0-9./-])(?:{_YEAR}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}\.[0-9]{{2}}\.{_YEAR}|[0-9]{{2}}/[0-9]{{2}}/{_YEAR})(?![0-9/-])",
+    # National numbers in groups: 212-555-0142, or from the trunk's 0 on, 030 5550 1234. What is written like a day,
+    # a social security number or an IP address is none, even if it fails the check of its own kind.
+    "national": r"(?<![0-9A-Za-z])(?<![0-9][.-])(?:(?:1[ .-])?[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}"
+    r"|(?![0-9]{2}[ ./-][0-9]{2}[ ./-][0-9]{4}(?![0-9])|[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])|[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.]))"
+    r"0[0-9]{1,4}[ ./-][0-9]{2,8}(?:[ .-][0-9]{2,4}){0,4})(?![0-9A-Za-z]|[ .-][0-9])",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -38,6 +47,23 @@ FIRST_DAY = "1900-01-01"
 DAY_GRID = (270, 271)
 # First code point and size of each class of characters in e-mail addresses: a-z, A-Z, 0-9 and Latin-1 letters.
 CLASSES = ((97, 26), (65, 26), (48, 10), (224, 23), (248, 8), (192, 23), (216, 7))
+# Letters from here on are in classes of their own scripts.
+OTHER_SCRIPTS = 256
+
+
+@lru_cache(maxsize=1)
+def _script_classes() -> tuple[list[int], list[int]]:
+    """First code points and sizes of all runs of letters of one case; where cases alternate, both are in one run."""
+    runs: list[list] = []
+    for code in range(OTHER_SCRIPTS, sys.maxunicode + 1):
+        kind = unicodedata.category(chr(code))
+        if kind[0] != "L":
+            continue
+        if runs and sum(runs[-1][:2]) == code and (runs[-1][2] == kind or runs[-1][1] < 3):
+            runs[-1][1:] = runs[-1][1] + 1, kind
+        else:
+            runs.append([code, 1, kind])
+    return [r[0] for r in runs], [r[1] for r in runs]
 
 
 def _noise(key: str, *parts: Column) -> Column:
@@ -154,13 +180,20 @@ def _date(key: str, value: Column) -> Column:
 
 def _shift(half: Column, other: Column, key: str, r: Column) -> Column:
     """Move every letter and digit of ``half`` within its class by noise of ``other``."""
+    firsts, sizes = (F.lit(x) for x in _script_classes())
 
     def moved(c: Column, i: Column) -> Column:
         code, out = F.ascii(c), c
         for first, size in CLASSES:
             to = F.lit(first) + F.pmod(code - first + F.pmod(_noise(key, r, i, other), F.lit(size)), F.lit(size))
             out = F.when(code.between(first, first + size - 1), F.char(to)).otherwise(out)
-        return out
+
+        def in_script(at: Column) -> Column:
+            first, size = F.element_at(firsts, at), F.element_at(sizes, at)
+            to = first + F.pmod(code - first + F.pmod(_noise(key, r, i, other), size), size)
+            return F.when(code < first + size, F.decode(F.unhex(F.lpad(F.hex(to), 8, "0")), "UTF-32")).otherwise(c)
+
+        return F.when(code >= OTHER_SCRIPTS, let(F.size(F.filter(firsts, lambda x: x <= code)), in_script)).otherwise(out)
 
     return F.array_join(F.transform(F.split(half, ""), moved), "")
 
@@ -187,7 +220,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_kind["ip"], _ip(key, value))
         .when(is_kind["ssn"], _ssn(key, value))
         .when(is_kind["date"], _date(key, value))
-        .when(is_kind["phone"] & digits.between(8, 15), _phone(key, value))
+        .when((is_kind["phone"] | is_kind["national"]) & digits.between(8, 15), _phone(key, value))
         .when(is_kind["card"] & _luhn(_digits(value)), _card(key, value))
     )
     return F.coalesce(changed, value)
