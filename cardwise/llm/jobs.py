@@ -7,12 +7,29 @@ long results so that runs can be compared.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import bpe_counts, byte_bpe, language_model, mixing, pseudonyms, quality, secret_scan, simhash, token_store, vector_search
+from cardwise.llm import (
+    bpe_counts,
+    byte_bpe,
+    chat,
+    hard_negatives,
+    language_model,
+    mixing,
+    pseudonyms,
+    quality,
+    secret_scan,
+    simhash,
+    token_store,
+    vector_search,
+    whitening,
+)
 from cardwise.llm.common import bound_batches, read_corpus
 from cardwise.session import run_folder
 
@@ -121,3 +138,76 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return language_model.score_texts(docs, held_out)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations (``conv_id, turn, role, text``) and report what their training texts hold.
+
+    One row per conversation, read back from the formatted texts: its turns
+    and the texts under the loss mask, as digests.
+    """
+    texts = chat.format_conversations(turns.select("conv_id", "turn", "role", chat.text_part(F.col("text")).alias("parts")))
+    id_type = texts.schema["conv_id"].dataType.simpleString()
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                if row["piece"] == 0:
+                    if current:
+                        rows.append(current.row())
+                    current = _Digest(row["conv_id"])
+                current.add(row["formatted"], row["loss"])
+            yield pa.RecordBatch.from_pylist(rows, _DIGESTS)
+        if current:
+            yield pa.RecordBatch.from_pylist([current.row()], _DIGESTS)
+
+    found = texts.select("conv_id", "piece", "formatted", "loss").mapInArrow(
+        digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
+    return found.withColumn("conv_id", F.col("conv_id").cast(id_type))
+
+
+_DIGESTS = pa.schema(
+    [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
+)
+
+
+class _Digest:
+    """What the pieces of one conversation hold, added up one after another."""
+
+    def __init__(self, conversation: int | None):
+        self.conversation = conversation
+        self.n_turns = self.loss_chars = self.formatted_chars = 0
+        self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
+
+    def add(self, formatted: str, loss: list[dict]) -> None:
+        self.formatted_chars += len(formatted)
+        for role, parts in chat.read_turns(formatted):
+            self.n_turns += 1
+            self.turns.update(f"{role}\n{''.join(text for _, text in parts)}\n".encode())
+        for text in chat.trained_texts(formatted, loss):
+            self.loss_chars += len(text)
+            self.loss.update(text.encode())
+
+    def row(self) -> dict:
+        return {
+            "conv_id": self.conversation, "n_turns": self.n_turns, "turns_sha256": self.turns.hexdigest(),
+            "loss_chars": self.loss_chars, "loss_sha256": self.loss.hexdigest(), "formatted_chars": self.formatted_chars,
+        }
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five nearest positives of every hundredth vector.
+
+    ``vectors`` holds ``vec_id``, ``label`` and ``embedding``. Negatives score
+    from 80% to 100% of the positive.
+    """
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0, 5, 5, 80, 256.0, "vec_id", "embedding", "label")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four strongest principal components, at unit variance."""
+    whitened = whitening.whiten(read_corpus(spark, folder, "embeddings"), 4, 256.0, "vec_id", "embedding")
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))

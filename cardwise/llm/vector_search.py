@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.llm.common import cut_lineage
+from cardwise.llm.vectors import EXACT, as_matrix, quantized
 
 QUERY_BLOCK = 4_096
 CANDIDATE_BLOCK = 16_384
@@ -28,25 +29,6 @@ CANDIDATE_BLOCK = 16_384
 FIRST_STEP, LONGEST_STEP = 64, 2_048
 # Relative rounding error allowed for in the bounds.
 SLACK = 1e-9
-# Up to here integer products are exact in double precision.
-EXACT = 2.0**53
-
-
-def quantized(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` of every component; null if the vector or a component is null or not finite."""
-    wide = vector.cast("array<double>")
-    finite = F.forall(wide, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) != float("inf")), F.lit(False)))
-    return F.when(finite, F.transform(wide, lambda x: F.floor(x * scale)))
-
-
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Rows of a list column, filled up with zeros to ``width``."""
-    lists = column.combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    sizes = np.diff(lists.offsets.to_numpy())
-    out = np.zeros((len(lists), width), np.int64)
-    out[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
-    return out
 
 
 def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
@@ -59,7 +41,7 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
-            rows = _matrix(pa.chunked_array([batch.column(0)]), width).astype(np.float64)
+            rows = as_matrix(pa.chunked_array([batch.column(0)]), width).astype(np.float64)
             total += rows.T @ rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(width * width, dtype=np.int32)), pa.array(total.ravel())], names=["cell", "value"])
 
@@ -149,7 +131,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float, id_column:
     candidates = valid.select(every(groups).alias("query_block"), dealt(slices).alias("slice"), "id", "vector")
 
     def search(asked: pa.Table, given: pa.Table) -> pa.Table:
-        sides = [(t["id"].to_numpy(), _matrix(t["vector"], width)) for t in (asked, given)]
+        sides = [(t["id"].to_numpy(), as_matrix(t["vector"], width)) for t in (asked, given)]
         query_id, found, score = search_block(*sides[0], *sides[1], axes, k)
         return pa.table({"query_id": query_id, "id": found, "score": score})
 
