@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwise.operators import (
     approx,
+    baskets,
     campaigns,
     cards,
+    forecasts,
+    lines,
     metrics,
     models,
+    paths,
     quality,
     registry,
     reports,
@@ -27,6 +31,7 @@ from cardwise.operators import (
     shops,
     sms,
     snapshots,
+    targeting,
     trends,
     value,
 )
@@ -266,6 +271,10 @@ def second_purchase_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return trends.second_purchase_conversion(_receipts(spark, folder))
 
 
+def second_purchase_timing(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.second_purchase_timing(_receipts(spark, folder), _customers(spark, folder))
+
+
 def bonus_liability_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return trends.bonus_liability_monthly(_receipts(spark, folder))
 
@@ -316,6 +325,49 @@ def grow_receipt_trend(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.grow_receipt_trend(_receipts(spark, folder))
 
 
+def customer_segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the periods in which customers held a class and campaign and return them."""
+    return _stored(snapshots.customer_segment_history(_receipts(spark, folder)), "segment-history")
+
+
+# --- receipt lines ---------------------------------------------------------
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "receipt_lines")
+
+
+def segment_category_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.segment_category_profile(_lines(spark, folder), _receipts(spark, folder), _segments(spark, folder))
+
+
+def cross_sell_offers(spark: SparkSession, folder: str) -> DataFrame:
+    audience = campaigns.audience_grow(_segments(spark, folder))
+    return baskets.cross_sell_offers(_lines(spark, folder), _receipts(spark, folder), audience)
+
+
+def next_category_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return paths.next_category_paths(_lines(spark, folder), _receipts(spark, folder))
+
+
+def receipt_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare lines with receipts, write matched lines to a clean table and all others to quarantine."""
+    root = run_folder(spark, "receipt-lines")
+    found = _lines(spark, folder)
+    documents = _stored(lines.receipt_line_reconciliation(found, _receipts(spark, folder)), "reconciliation")
+    ingest.write_checked_lines(lines.split_lines(found, documents), f"{root}/clean", f"{root}/quarantine")
+    return documents
+
+
+def refill_reminders(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the list of products due for a refill, for the SMS gateway, and read it back."""
+    reminders = lines.refill_reminders(
+        _lines(spark, folder), _receipts(spark, folder), metrics.aggregate_customers(_receipts(spark, folder)), registry.current_cards(_cards(spark, folder))
+    )
+    target = run_folder(spark, "refill-reminders")
+    mailing.write_reminders(reminders, target)
+    return mailing.read_reminders(spark, target)
+
+
 # --- card registry ---------------------------------------------------------
 
 def _cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,6 +429,36 @@ def sms_consent_violations(spark: SparkSession, folder: str) -> DataFrame:
     return sms.sms_consent_violations(_sms(spark, folder), _cards(spark, folder))
 
 
+# --- targeted mailings -----------------------------------------------------
+
+def _mailing_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "mailing_tests")
+
+
+def campaign_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    return targeting.campaign_uplift(_mailing_tests(spark, folder), _receipts(spark, folder))
+
+
+def mailing_budget_plan(spark: SparkSession, folder: str) -> DataFrame:
+    worth = _stored(targeting.code_worth(_sms(spark, folder), _receipts(spark, folder)), "code-worth")
+    return targeting.mailing_budget_plan(_segments(spark, folder), registry.current_cards(_cards(spark, folder)), worth)
+
+
+def tested_offer_mailing(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one list per campaign whose tested offer pays, and return the rows with their gain."""
+    offers = _stored(targeting.paying_offers(campaign_uplift(spark, folder), _sms(spark, folder)), "paying-offers")
+    assigned = campaigns.with_campaign(_segments(spark, folder))
+    rows = _stored(targeting.tested_offer_mailing(assigned, registry.current_cards(_cards(spark, folder)), offers), "tested-offers")
+    mailing.write_gateway_lists(rows, run_folder(spark, "gateway-lists"))
+    return rows
+
+
+def next_test_mailing(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan the next test mailing; write the SMS lists of those texted and store the whole plan."""
+    target = run_folder(spark, "test-mailing")
+    return mailing.store_test_mailing(targeting.next_test_mailing(consented_mailing_list(spark, folder)), target)
+
+
 # --- jobs that write files -------------------------------------------------
 
 def _offers(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,5 +547,13 @@ def sms_response_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.sms_response_model(_sms(spark, folder), _receipts(spark, folder))
 
 
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.customer_value_forecast(_receipts(spark, folder))
+
+
+def seasonal_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.seasonal_revenue_forecast(_receipts(spark, folder), _shops(spark, folder))
+
+
 def next_purchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.next_purchases(_stored(trends.purchase_gaps(_receipts(spark, folder)), "purchase-gaps"))

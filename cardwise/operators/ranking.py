@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwise.operators.common import with_constants
+from cardwise.session import checkpoint_root
 
 # Common exact key type of the oriented metrics (ints, longs and money fit).
 KEY = T.DecimalType(38, 2)
@@ -134,6 +135,26 @@ def exclusive_prefix_sums(
     )
 
 
+def numbered(df: DataFrame, order: list[Column], by: list[str] | tuple[str, ...] = (), name: str = "number") -> DataFrame:
+    """Add each row's place (from 1) in ``order`` within its group ``by``.
+
+    Rows are split into ranges of the whole order, numbered within each range,
+    and offset by the sizes of earlier ranges, so no task holds a whole group.
+    ``order`` must leave no ties. The ranges are stored before they are
+    counted, so that a lost executor can't change them.
+    """
+    by = list(by)
+    checkpoint_root(df.sparkSession)
+    ranges = df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range and group.
+    sizes = ranges.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(*by, "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order))
+    within = ranges.withColumn("_place", place)
+    return within.join(offsets, [*by, "_range"]).select(*df.columns, (F.col("_before") + F.col("_place")).alias(name))
+
+
 def ranked_values(
     df: DataFrame,
     metrics: list[Metric],

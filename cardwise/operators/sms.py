@@ -64,7 +64,10 @@ def first_delivery(msgs: DataFrame) -> DataFrame:
 
 
 def wave_responses(delivered: DataFrame, receipts: DataFrame, hours: int = RESPONSE_HOURS) -> DataFrame:
-    """Per delivered (wave, card): ``responded`` and ``revenue`` of valid receipts in (t, t + hours]."""
+    """Per delivered (wave, card): ``responded`` and ``revenue`` of valid receipts in (t, t + hours].
+
+    Other columns of ``delivered`` stay.
+    """
     # Periods are as long as the response time in days, so a response falls
     # into the period of its message or the next one.
     days = math.ceil(hours / 24)
@@ -83,7 +86,7 @@ def wave_responses(delivered: DataFrame, receipts: DataFrame, hours: int = RESPO
     hits = windows.join(purchases, ["card", "period"]).filter((F.col("datetime") > F.col("t")) & (F.col("datetime") <= end))
     per_card = hits.groupBy("wave", "card").agg(F.sum("_n").alias("_hits"), F.sum("_amount").alias("revenue"))
     return delivered.join(per_card, ["wave", "card"], "left").select(
-        "wave", "card", "t", F.coalesce(F.col("_hits") > 0, F.lit(False)).alias("responded"), "revenue"
+        *delivered.columns, F.coalesce(F.col("_hits") > 0, F.lit(False)).alias("responded"), "revenue"
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.functions.dates import calendar_date
+from cardwise.operators.campaigns import CAMPAIGN_SQL_EXPR, campaign_expr
 from cardwise.operators.cards import valid_receipts
 from cardwise.operators.common import share, with_constants
 from cardwise.operators.scoring import (
@@ -129,6 +130,24 @@ def monthly_segment_snapshots(receipts: DataFrame, first: str = "2023-01-31", la
     )
 
 
+def customer_segment_history(receipts: DataFrame, first: str = "2023-01-31", last: str = "2024-12-31") -> DataFrame:
+    """The periods in which each customer held one ABC class and one campaign, by month end.
+
+    ``valid_to`` is the first month end after the period, null while it lasts.
+    """
+    held = segment_snapshots(receipts, month_ends(first, last)).select("card", "as_of", "abc_class", campaign_expr().alias("campaign"))
+    history = Window.partitionBy("card").orderBy("as_of")
+    segment = F.struct("abc_class", "campaign")
+    began = F.coalesce(segment != F.lag(segment).over(history), F.lit(True))
+    periods = held.withColumn("_began", began.cast("int")).withColumn("_period", F.sum("_began").over(history))
+    until = F.last_day(F.add_months(F.max("as_of"), 1))
+    return periods.groupBy("card", "_period", "abc_class", "campaign").agg(
+        F.min("as_of").alias("valid_from"),
+        F.when(F.max("as_of") < F.last_day(F.lit(last).cast("date")), until).alias("valid_to"),
+        F.count(F.lit(1)).cast("int").alias("months"),
+    ).select("card", "valid_from", "valid_to", "abc_class", "campaign", "months")
+
+
 def segment_migration(receipts: DataFrame, d1: str = "2023-12-31", d2: str = "2024-12-31") -> DataFrame:
     """Customers moving between ABC classes from ``d1`` to ``d2`` (``new`` when absent at ``d1``)."""
     def class_at(day: str):
@@ -211,7 +230,7 @@ FROM ({_segments_sql(as_of=d.isoformat())}) GROUP BY abc_class"""
 )
 
 _MONTH_END_SEGMENTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT DATE '{d.isoformat()}' AS as_of, card, rfm_code, abc_class, r_score FROM ({_segments_sql(as_of=d.isoformat())})"
+    f"SELECT DATE '{d.isoformat()}' AS as_of, card, rfm_code, abc_class, r_score, frequency FROM ({_segments_sql(as_of=d.isoformat())})"
     for d in month_ends("2023-01-31", "2024-12-31")
 )
 RFM_CODE_TRANSITIONS_SQL = f"""
@@ -221,6 +240,14 @@ m AS (SELECT b.as_of, coalesce(a.rfm_code, 'new') AS from_code, b.rfm_code AS to
       WHERE b.as_of > DATE '2023-01-31' GROUP BY 1, 2, 3)
 SELECT *, customers / sum(customers) OVER (PARTITION BY as_of, from_code) AS share FROM m
 """
+CUSTOMER_SEGMENT_HISTORY_SQL = f"""
+WITH s AS MATERIALIZED ({_MONTH_END_SEGMENTS_SQL}),
+h AS (SELECT card, as_of, abc_class, {CAMPAIGN_SQL_EXPR} AS campaign, row_number() OVER (PARTITION BY card ORDER BY as_of) AS n FROM s),
+g AS (SELECT *, n - row_number() OVER (PARTITION BY card, abc_class, campaign ORDER BY as_of) AS run FROM h)
+SELECT card, min(as_of) AS valid_from, CASE WHEN max(as_of) < DATE '2024-12-31' THEN last_day(max(as_of) + INTERVAL 1 DAY) END AS valid_to,
+       abc_class, campaign, CAST(count(*) AS INTEGER) AS months
+FROM g GROUP BY card, abc_class, campaign, run
+"""
 GROW_RECEIPT_TREND_SQL = f"""
 WITH s AS MATERIALIZED ({_MONTH_END_SEGMENTS_SQL}),
 a AS (SELECT CAST(as_of + INTERVAL 1 DAY AS DATE) AS month, card FROM s

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cardwise.functions.cards import VALID, card_key, card_status
 from cardwise.functions.dates import calendar_date, month_start
 from cardwise.operators.cards import valid_receipts
-from cardwise.operators.common import share
+from cardwise.operators.common import share, with_constants
 from cardwise.schema import MONEY, WIDE_MONEY
 
 
@@ -125,15 +125,20 @@ def interpurchase_interval(receipts: DataFrame) -> DataFrame:
     )
 
 
-def second_purchase_conversion(receipts: DataFrame) -> DataFrame:
-    """Per first-purchase month: new customers and how many returned on another day within 30 and 90 days."""
+def first_purchases(receipts: DataFrame) -> DataFrame:
+    """(card, first, second): each customer's first two purchase days; ``second`` is null until they return."""
     days = card_days(receipts)
     per_card = Window.partitionBy("card")
     firsts = days.withColumn("_first", F.min("day").over(per_card))
-    per_customer = firsts.groupBy("card").agg(
+    return firsts.groupBy("card").agg(
         F.min("_first").alias("first"),
         F.min(F.when(F.col("day") > F.col("_first"), F.col("day"))).alias("second"),
     )
+
+
+def second_purchase_conversion(receipts: DataFrame) -> DataFrame:
+    """Per first-purchase month: new customers and how many returned on another day within 30 and 90 days."""
+    per_customer = first_purchases(receipts)
     gap = F.datediff("second", "first")
     return (
         per_customer.groupBy(F.trunc("first", "month").alias("first_month"))
@@ -146,6 +151,26 @@ def second_purchase_conversion(receipts: DataFrame) -> DataFrame:
     )
 
 
+def second_purchase_timing(receipts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per first-purchase month, on which day new customers return, and the share still without a second purchase day.
+
+    Customers who have not returned count among those waiting for as long as
+    they could be watched, up to the latest purchase date in ``customers``.
+    ``not_returned`` is the product of the shares that stayed away on each day.
+    """
+    today = customers.agg(F.max(calendar_date("last_purchase")).alias("_today"))
+    watched = with_constants(first_purchases(receipts), today)
+    days = watched.groupBy(
+        F.trunc("first", "month").alias("first_month"), F.datediff(F.coalesce("second", "_today"), "first").alias("day")
+    ).agg(F.count(F.lit(1)).alias("_leave"), F.count("second").alias("returned"))
+    # At most one row per month and day of the history from here on.
+    from_then = Window.partitionBy("first_month").orderBy(F.col("day").desc())
+    so_far = Window.partitionBy("first_month").orderBy("day")
+    curve = days.withColumn("waiting", F.sum("_leave").over(from_then)).filter("returned > 0")
+    stayed = F.product(1 - F.col("returned") / F.col("waiting")).over(so_far)
+    return curve.select("first_month", "day", "waiting", "returned", stayed.alias("not_returned"))
+
+
 def bonus_liability_monthly(receipts: DataFrame) -> DataFrame:
     """Monthly bonus points credited and redeemed on valid cards, with the running balance owed.
 
@@ -221,6 +246,18 @@ SELECT CAST(date_trunc('month', first) AS DATE) AS first_month, count(*) AS new_
        count(*) FILTER (WHERE second - first <= 90) / count(*) AS share_90
 FROM s GROUP BY 1
 """
+SECOND_PURCHASE_TIMING_SQL = f"""WITH {_V},
+d AS (SELECT DISTINCT card, CAST(datetime AS DATE) AS day FROM v),
+f AS (SELECT card, min(day) AS first FROM d GROUP BY card),
+s AS (SELECT f.card, f.first, min(d.day) FILTER (WHERE d.day > f.first) AS second FROM f JOIN d USING (card) GROUP BY 1, 2),
+c AS (SELECT CAST(date_trunc('month', first) AS DATE) AS first_month, second - first AS gap, (SELECT max(day) FROM d) - first AS watched FROM s),
+r AS (SELECT first_month, gap AS day, count(*) AS returned FROM c WHERE gap IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT r.first_month, r.day, r.returned, count(*) AS waiting
+      FROM r JOIN c ON c.first_month = r.first_month AND c.watched >= r.day AND (c.gap IS NULL OR c.gap >= r.day) GROUP BY 1, 2, 3)
+SELECT first_month, CAST(day AS INTEGER) AS day, waiting, returned,
+       (SELECT product(1 - x.returned / x.waiting) FROM w x WHERE x.first_month = w.first_month AND x.day <= w.day) AS not_returned
+FROM w
+"""
 BONUS_LIABILITY_MONTHLY_SQL = f"""WITH {_V},
 m AS (SELECT CAST(date_trunc('month', datetime) AS DATE) AS month,
              coalesce(sum(bonus_earned), 0) AS earned, coalesce(sum(bonus_spent), 0) AS spent

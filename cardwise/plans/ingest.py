@@ -64,6 +64,12 @@ def ingest_receipts(spark: SparkSession, receipts: DataFrame, clean_path: str, q
     return read_clean(spark, clean_path)
 
 
+def write_checked_lines(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write receipt lines flagged ``clean`` to one table and all others, columns unchanged, to the other."""
+    write_table(checked.filter("clean").drop("clean"), clean_path)
+    write_table(checked.filter("NOT clean").drop("clean"), quarantine_path)
+
+
 def report_load(report: DataFrame, root: str, load_id: str) -> DataFrame:
     """Write the quality counts of one load to ``<root>/quality/load_id=<load_id>`` and return them as stored.
 

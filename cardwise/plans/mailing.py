@@ -18,7 +18,8 @@ from cardwise.operators import campaigns, reports
 from cardwise.operators.campaigns import CAMPAIGN_MAILING_SQL
 from cardwise.operators.shops import HOME_SHOP_SQL
 from cardwise.sources.readers import CSV_NULL_MARKER
-from cardwise.sources.sinks import export_table
+from cardwise.schema import MAILING_TESTS_SCHEMA
+from cardwise.sources.sinks import export_table, write_table
 
 MAILING_SCHEMA = T.StructType(
     [
@@ -51,6 +52,16 @@ GATEWAY_LIST_SCHEMA = T.StructType(
     ]
 )
 GATEWAY_LIST_COLUMNS = ["card", "campaign", "offer", "phone_hash"]
+REMINDER_SCHEMA = T.StructType(
+    [
+        T.StructField("card", T.StringType(), True),
+        T.StructField("product", T.StringType(), True),
+        T.StructField("purchase_days", T.LongType(), True),
+        T.StructField("gap_days", T.DoubleType(), True),
+        T.StructField("last_bought", T.DateType(), True),
+        T.StructField("due_on", T.DateType(), True),
+    ]
+)
 
 
 def write_mailing_lists(mailing: DataFrame, target: str) -> None:
@@ -141,6 +152,29 @@ def read_gateway_lists(spark: SparkSession, target: str) -> DataFrame:
     return read_lists(spark, target, GATEWAY_LIST_SCHEMA, GATEWAY_LIST_COLUMNS)
 
 
+def write_reminders(reminders: DataFrame, target: str) -> None:
+    """Write refill reminders as header CSV for the SMS gateway."""
+    export_table(reminders.select(*REMINDER_SCHEMA.fieldNames()), target, format="csv")
+
+
+def read_reminders(spark: SparkSession, target: str) -> DataFrame:
+    """Read reminders written by :func:`write_reminders`."""
+    return read_lists(spark, target, REMINDER_SCHEMA, REMINDER_SCHEMA.fieldNames())
+
+
+def store_test_mailing(planned: DataFrame, target: str) -> DataFrame:
+    """Store the plan of a test mailing, held-out customers included, and write the SMS lists of the others.
+
+    ``planned`` has the gateway's columns and those of a test mailing. The
+    lists come from the stored plan, which is returned.
+    """
+    plan = os.path.join(target, "plan")
+    write_table(planned, plan)
+    stored = planned.sparkSession.read.schema(planned.schema).parquet(plan)
+    write_gateway_lists(stored.filter("NOT held_out"), os.path.join(target, "lists"))
+    return stored.select(*MAILING_TESTS_SCHEMA.fieldNames())
+
+
 __all__ = [
     "MAILING_COLUMNS",
     "read_lists",
@@ -153,6 +187,9 @@ __all__ = [
     "write_home_shop_lists",
     "home_shop_mailing",
     "write_gateway_lists",
+    "write_reminders",
+    "read_reminders",
+    "store_test_mailing",
 ]
 
 

@@ -47,6 +47,28 @@ SMS_LOG_SCHEMA = T.StructType(
     ]
 )
 
+RECEIPT_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType(), True),
+        T.StructField("doc_id", T.StringType(), True),
+        T.StructField("product", T.StringType(), True),
+        T.StructField("category", T.StringType(), True),
+        T.StructField("quantity", T.IntegerType(), True),
+        T.StructField("amount", T.DecimalType(18, 2), True),
+    ]
+)
+
+MAILING_TESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("mailing", T.StringType(), True),
+        T.StructField("card", T.StringType(), True),
+        T.StructField("campaign", T.StringType(), True),
+        T.StructField("offer", T.StringType(), True),
+        T.StructField("starts_at", T.TimestampNTZType(), True),
+        T.StructField("held_out", T.BooleanType(), True),
+    ]
+)
+
 SHOPS_SCHEMA = T.StructType(
     [
         T.StructField("shop", T.StringType(), True),
@@ -68,6 +90,8 @@ TABLE_SCHEMAS = {
     "receipts": RECEIPTS_SCHEMA,
     "cards": CARDS_SCHEMA,
     "sms_log": SMS_LOG_SCHEMA,
+    "receipt_lines": RECEIPT_LINES_SCHEMA,
+    "mailing_tests": MAILING_TESTS_SCHEMA,
     "shops": SHOPS_SCHEMA,
     "offers": OFFERS_SCHEMA,
 }

@@ -34,8 +34,7 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the loyalty tables (receipts, cards, sms_log, shops, offers)
-    from ``<folder>/<name>.parquet`` with its fixed schema."""
+    """Read one of the loyalty tables (see ``cardwise.schema``) from ``<folder>/<name>.parquet`` with its fixed schema."""
     schema = TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(folder, name))
 

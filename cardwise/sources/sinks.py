@@ -29,13 +29,16 @@ def export_table(
     CSV is UTF-8 with a header row; fields holding commas, quotes or line
     breaks are quoted, so text such as offers with ``%``, ``₽`` and quotes
     reads back unchanged. ``partition_by`` writes one folder per value
-    (``campaign=retain/...``). The target folder is replaced as a whole.
-    Spark writes no byte-order mark: spreadsheet users import as UTF-8.
+    (``campaign=retain/...``); rows are gathered by folder first, so that the
+    number of files follows the data's size, not the number of tasks. The
+    target folder is replaced as a whole. Spark writes no byte-order mark:
+    spreadsheet users import as UTF-8.
     """
     fmt = format.lower()
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    folders = [partition_by] if isinstance(partition_by, str) else partition_by or []
+    if folders:
+        df = df.hint("rebalance", *folders)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders)
     if fmt == "csv":
         (
             writer.option("header", "true")

@@ -15,16 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions.cards import VALID, card_status
-from cardwise.functions.dates import calendar_date
+from cardwise.functions.dates import FIRST_VALID_DAY, calendar_date
 from cardwise.operators.cards import valid_receipts
 from cardwise.operators.shops import shop_directory
 from cardwise.functions.shops import shop_key
 from cardwise.schema import MONEY, WIDE_MONEY
 from cardwise.streaming.sources import write_batch
 
-# Receipts dated before this day come from tills with a reset clock.
-FIRST_VALID_DAY = "2000-01-01"
-
 
 def _start(agg: DataFrame, checkpoint: str, handler, available_now: bool):
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handler)

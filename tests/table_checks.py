@@ -13,7 +13,7 @@ def duck(folder: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("receipts", "cards", "sms_log", "shops", "offers"):
+    for name in ("receipts", "receipt_lines", "cards", "sms_log", "mailing_tests", "shops", "offers"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cardwise import jobs
-from cardwise.operators import quality, registry, shops, sms, snapshots, trends, value
+from cardwise.operators import baskets, lines, quality, registry, shops, sms, snapshots, targeting, trends, value
 
 from table_checks import assert_same_rows, duck
 
@@ -48,6 +48,15 @@ CASES = {
     "sms_wave_response": (jobs.sms_wave_response, sms.SMS_WAVE_RESPONSE_SQL),
     "wave_response_by_segment": (jobs.wave_response_by_segment, sms.WAVE_RESPONSE_BY_SEGMENT_SQL),
     "targeted_mailing_cost": (jobs.targeted_mailing_cost, sms.TARGETED_MAILING_COST_SQL),
+    "second_purchase_timing": (jobs.second_purchase_timing, trends.SECOND_PURCHASE_TIMING_SQL),
+    "customer_segment_history": (jobs.customer_segment_history, snapshots.CUSTOMER_SEGMENT_HISTORY_SQL),
+    "segment_category_profile": (jobs.segment_category_profile, lines.SEGMENT_CATEGORY_PROFILE_SQL),
+    "receipt_line_reconciliation": (jobs.receipt_line_reconciliation, lines.RECEIPT_LINE_RECONCILIATION_SQL),
+    "refill_reminders": (jobs.refill_reminders, lines.REFILL_REMINDERS_SQL),
+    "cross_sell_offers": (jobs.cross_sell_offers, baskets.CROSS_SELL_OFFERS_SQL),
+    "campaign_uplift": (jobs.campaign_uplift, targeting.CAMPAIGN_UPLIFT_SQL),
+    "mailing_budget_plan": (jobs.mailing_budget_plan, targeting.MAILING_BUDGET_PLAN_SQL),
+    "tested_offer_mailing": (jobs.tested_offer_mailing, targeting.TESTED_OFFER_MAILING_SQL),
     "sms_consent_violations": (jobs.sms_consent_violations, sms.SMS_CONSENT_VIOLATIONS_SQL),
 }
 
