@@ -14,11 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardwise.llm.pieces import SPLIT, ChunkTable, PairTable, blocks, gather, sums
+from cardwise.llm.pieces import SPLIT, ChunkTable, PairTable, blocks, encode_by_piece, gather
 
 PAD = -1
 WIDTHS = (4, 8, 16, 32, 64, 128)
@@ -48,17 +49,7 @@ class ByteBpe:
         self.table = ChunkTable(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows: dict[bytes, int] = {}
-        order: list[int] = []
-        counts = np.empty(len(chunks), np.int64)
-        for i, chunk in enumerate(chunks):
-            found = self.split.findall(chunk)
-            counts[i] = len(found)
-            order += [rows.setdefault(piece.encode(), len(rows)) for piece in found]
-        ids, lengths = self.encode_pieces(list(rows))
-        picked = np.array(order, np.int64)
-        starts = np.cumsum(lengths) - lengths
-        return gather(ids, starts[picked], lengths[picked]), sums(lengths[picked], counts)
+        return encode_by_piece(chunks, self.split.findall, lambda pieces: self.encode_pieces([p.encode() for p in pieces]))
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces one after another, and the number of ids of each."""
@@ -172,10 +163,12 @@ def encode(text: Column, ranks_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
         bpe = load(ranks_file)
-        parts = [bpe.table.tokens(block) for block in blocks(t.as_py() for t in texts)]
+        # Copies of a text in one batch are encoded once.
+        distinct = pc.fill_null(texts, "").dictionary_encode()
+        parts = [bpe.table.tokens(block) for block in blocks(t.as_py() for t in distinct.dictionary)]
         ids = np.concatenate([p[0] for p in parts]) if parts else np.empty(0, np.int32)
         ends = np.cumsum(np.concatenate([[0], *[p[1] for p in parts]]))
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)).take(distinct.indices)
 
     return bpe_encode(text)
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.llm.common import cut_lineage, store
-from cardwise.llm.vectors import EXACT, as_matrix, quantized
+from cardwise.llm.vectors import EXACT, as_matrix, components, quantized
 
 # Labels are dealt to so many cells, and a cell to trees of about TREE_ROWS rows:
 # positives are looked for in the cell of the anchor's label only.
@@ -282,7 +282,7 @@ def mine(
     chosen = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"), x.alias("vector"), is_anchor.alias("asks"))
     row = F.max(F.struct("label", "vector", "asks")).alias("row")
     valid = cut_lineage(chosen.dropna(subset=["id", "label", "vector"]).groupBy("id").agg(row).select("id", "row.*"))
-    width = max(1, valid.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0])
+    width = max(1, components(valid))
     # One more than can be returned, as an anchor skips itself.
     copy = F.row_number().over(Window.partitionBy("label", "vector").orderBy("id"))
     candidates = valid.drop("asks").withColumn("copy", copy).filter(F.col("copy") <= max(positives, negatives) + 1).drop("copy")

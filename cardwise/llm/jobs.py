@@ -39,7 +39,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # Setting that holds the secret key of pseudonyms. The default links values
 # between runs but protects nobody: set a key of your own.
-KEY_SETTING = "spark.cardwise.pseudonym.key"
+# Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.cardwise.pseudonym.secret"
 DEFAULT_KEY = "cardwise"
 
 

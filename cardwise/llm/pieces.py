@@ -23,10 +23,10 @@ CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # The split pattern of the vocabularies: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Texts are handled in blocks of about so many characters, and the table starts
-# afresh once its chunks hold so many: that bounds a worker's memory.
+# Texts are handled in blocks of about so many characters, and the table drops its
+# rare chunks once all of them hold so many: that bounds a worker's memory.
 BLOCK_CHARS = 1_000_000
-TABLE_CHARS = 4_000_000
+TABLE_CHARS = 6_000_000
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -59,21 +59,35 @@ class ChunkTable:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
-        self._clear()
-
-    def _clear(self) -> None:
         self.rows: defaultdict[str, int] = defaultdict()
         self.rows.default_factory = self.rows.__len__  # an unknown chunk takes the next row
         self.ids = np.empty(0, np.int32)
         self.lengths = np.empty(0, np.int64)
         self.starts = np.empty(0, np.int64)
+        self.uses = np.empty(0, np.int64)
         self.chars = 0
 
+    def _drop_rare(self) -> None:
+        """Keep the chunks used most, up to half the table's size, and none used only once of late."""
+        chunks = list(self.rows)
+        chars = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        order = np.argsort(-self.uses, kind="stable")
+        kept = np.sort(order[(self.uses[order] > 1) & (np.cumsum(chars[order]) <= TABLE_CHARS // 2)])
+        self.rows.clear()
+        self.rows.update((chunks[row], i) for i, row in enumerate(kept.tolist()))
+        if len(self.ids):
+            self.ids = gather(self.ids, self.starts[kept], self.lengths[kept])
+        self.lengths = self.lengths[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.uses = self.uses[kept] // 2
+        self.chars = int(chars[kept].sum())
+
     def _add(self, chunks: list[str]) -> None:
         ids, lengths = self.encode(chunks)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(chunks), np.int64)])
         self.chars += sum(map(len, chunks))
 
     def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +99,12 @@ class ChunkTable:
             counts[i] = len(found)
             chunks += found
         if self.chars > TABLE_CHARS:
-            self._clear()
+            self._drop_rare()
         known = len(self.rows)
         rows = np.fromiter(map(self.rows.__getitem__, chunks), np.int64, len(chunks))
         if new := len(self.rows) - known:
             self._add(list(islice(reversed(self.rows), new))[::-1])
+        self.uses += np.bincount(rows, minlength=len(self.uses))
         return rows, counts
 
     def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +119,23 @@ class ChunkTable:
         return sums(self.lengths[rows], counts)
 
 
+def encode_by_piece(
+    chunks: list[str], split: Callable[[str], list[str]], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all ``chunks`` one after another and the number of ids of each, with every distinct piece encoded once."""
+    rows: dict[str, int] = {}
+    order: list[int] = []
+    counts = np.empty(len(chunks), np.int64)
+    for i, chunk in enumerate(chunks):
+        found = split(chunk)
+        counts[i] = len(found)
+        order += [rows.setdefault(piece, len(rows)) for piece in found]
+    ids, lengths = encode(list(rows))
+    picked = np.array(order, np.int64)
+    starts = np.cumsum(lengths) - lengths
+    return gather(ids, starts[picked], lengths[picked]), sums(lengths[picked], counts)
+
+
 def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sums of consecutive groups of ``counts`` values; 0 for an empty group."""
     total = np.concatenate([[0], np.cumsum(values)])

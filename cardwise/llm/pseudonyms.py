@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.llm.common import let
+from cardwise.operators.common import with_constants
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _YEAR = r"(?:19[0-9][0-9]|20[0-9][0-9]|2100)"
@@ -40,11 +41,14 @@ PATTERNS = {
     r"0[0-9]{1,4}[ ./-][0-9]{2,8}(?:[ .-][0-9]{2,4}){0,4})(?![0-9A-Za-z]|[ .-][0-9])",
 }
 ANY = "|".join(PATTERNS.values())
+KEY_COLUMN = "_pseudonym_key"
 
 ROUNDS = 10
 # Dates are permuted among the days from 1900-01-01, as many as DAY_GRID has cells.
 FIRST_DAY = "1900-01-01"
 DAY_GRID = (270, 271)
+# Steps after which a day of more than 12 is certain to be found: each misses in 4 of 10 cases.
+MOST_STEPS = 60
 # First code point and size of each class of characters in e-mail addresses: a-z, A-Z, 0-9 and Latin-1 letters.
 CLASSES = ((97, 26), (65, 26), (48, 10), (224, 23), (248, 8), (192, 23), (216, 7))
 # Letters from here on are in classes of their own scripts.
@@ -66,13 +70,13 @@ def _script_classes() -> tuple[list[int], list[int]]:
     return [r[0] for r in runs], [r[1] for r in runs]
 
 
-def _noise(key: str, *parts: Column) -> Column:
+def _noise(key: Column, *parts: Column) -> Column:
     """60 pseudo-random bits of the key and ``parts``."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256)
+    digest = F.sha2(F.concat_ws("|", key, *[p.cast("string") for p in parts]), 256)
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def _permute(key: str, left: Column, right: Column, left_size: Column, right_size: Column) -> Column:
+def _permute(key: Column, left: Column, right: Column, left_size: Column, right_size: Column) -> Column:
     """Feistel permutation of the cells of a ``left_size`` by ``right_size`` grid.
 
     Rounds add noise of one coordinate to the other in turn. Both sizes may be
@@ -100,7 +104,7 @@ def _luhn(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
-def _permute_digits(key: str, digits: Column) -> Column:
+def _permute_digits(key: Column, digits: Column) -> Column:
     """Another digit string of the same length (2 to 18 digits)."""
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
@@ -120,20 +124,20 @@ def _fill(format_of: Column, digits: Column) -> Column:
     return F.array_join(F.zip_with(gaps, F.split(digits, ""), lambda g, d: F.concat(F.coalesce(g, F.lit("")), F.coalesce(d, F.lit("")))), "")
 
 
-def _card(key: str, value: Column) -> Column:
+def _card(key: Column, value: Column) -> Column:
     digits = _digits(value)
     body = _permute_digits(key, F.substr(digits, F.lit(1), F.length(digits) - 1))
     closed = let(body, lambda b: F.element_at(F.filter(F.transform(F.array(*[F.lit(str(i)) for i in range(10)]), lambda c: F.concat(b, c)), _luhn), 1))
     return _fill(value, closed)
 
 
-def _phone(key: str, value: Column) -> Column:
+def _phone(key: Column, value: Column) -> Column:
     """The first digit, where a country code begins, stays."""
     digits = _digits(value)
     return _fill(value, F.concat(F.substr(digits, F.lit(1), F.lit(1)), _permute_digits(key, F.substr(digits, F.lit(2), F.length(digits)))))
 
 
-def _ssn(key: str, value: Column) -> Column:
+def _ssn(key: Column, value: Column) -> Column:
     """Areas run from 001 to 899 without 666, groups from 01 to 99, serials from 0001 to 9999."""
     area, group, serial = (F.element_at(F.split(value, "-"), i).cast("int") for i in (1, 2, 3))
     moved = _permute(key, (area - 1 - (area > 666).cast("int")) * 99 + group - 1, serial - 1, F.lit(898 * 99).cast("long"), F.lit(9999).cast("long"))
@@ -145,18 +149,20 @@ def _ssn(key: str, value: Column) -> Column:
     return let(moved, text)
 
 
-def _ip(key: str, value: Column) -> Column:
+def _ip(key: Column, value: Column) -> Column:
     o = [F.element_at(F.split(value, r"\."), i).cast("long") for i in (1, 2, 3, 4)]
     size = F.lit(65536).cast("long")
     moved = _permute(key, o[0] * 256 + o[1], o[2] * 256 + o[3], size, size)
     return let(moved, lambda m: F.format_string("%d.%d.%d.%d", F.floor(m["a"] / 256), m["a"] % 256, F.floor(m["b"] / 256), m["b"] % 256))
 
 
-def _date(key: str, value: Column) -> Column:
+def _date(key: Column, value: Column) -> Column:
     """Null when ``value`` is no day of the calendar in its format.
 
     With slashes, day and month are told apart by which of them exceeds 12;
-    where neither does, the first is the month.
+    where neither does, the first is the month. A day written first must
+    exceed 12 in the pseudonym, too, or it could read as a month. So such days
+    are permuted on until one does, which keeps different days different.
     """
     a, b = (F.substring(value, i, 2).cast("int") for i in (1, 4))
     form = (
@@ -166,8 +172,17 @@ def _date(key: str, value: Column) -> Column:
 
     def moved(iso: Column) -> Column:
         place = F.datediff(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        cell = _permute(key, F.floor(place / high), place % high, F.lit(wide).cast("long"), F.lit(high).cast("long"))
-        day = let(cell, lambda m: F.date_add(F.lit(FIRST_DAY).cast("date"), (m["a"] * high + m["b"]).cast("int")))
+
+        def permuted(a: Column, b: Column) -> Column:
+            return _permute(key, a, b, F.lit(wide).cast("long"), F.lit(high).cast("long"))
+
+        def date(m: Column) -> Column:
+            return F.date_add(F.lit(FIRST_DAY).cast("date"), (m["a"] * high + m["b"]).cast("int"))
+
+        readable = lambda m: (form != "dd/MM/yyyy") | (F.dayofmonth(date(m)) > 12)
+        steps = F.array(*[F.lit(i) for i in range(MOST_STEPS)])
+        start = permuted(F.floor(place / high), place % high)
+        day = date(F.aggregate(steps, start, lambda m, _: F.when(readable(m), m).otherwise(permuted(m["a"], m["b"]))))
         written = F.coalesce(*[F.when(form == f, F.date_format(day, f)) for f in ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")])
         return F.when(place.between(0, wide * high - 1), written)
 
@@ -178,7 +193,7 @@ def _date(key: str, value: Column) -> Column:
     return let(iso, moved)
 
 
-def _shift(half: Column, other: Column, key: str, r: Column) -> Column:
+def _shift(half: Column, other: Column, key: Column, r: Column) -> Column:
     """Move every letter and digit of ``half`` within its class by noise of ``other``."""
     firsts, sizes = (F.lit(x) for x in _script_classes())
 
@@ -198,7 +213,7 @@ def _shift(half: Column, other: Column, key: str, r: Column) -> Column:
     return F.array_join(F.transform(F.split(half, ""), moved), "")
 
 
-def _email(key: str, value: Column) -> Column:
+def _email(key: Column, value: Column) -> Column:
     """Another address of the same shape; the last label (``.com``) stays."""
     body, last = F.regexp_replace(value, r"\.[^.]*$", ""), F.regexp_extract(value, r"\.[^.]*$", 0)
     half = F.floor(F.length(body) / 2).cast("int")
@@ -211,7 +226,7 @@ def _email(key: str, value: Column) -> Column:
     return F.concat(let(F.aggregate(rounds, start, step), lambda m: F.concat(m["a"], m["b"])), last)
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one value found by ``ANY``; the value itself if it fails its check."""
     digits = F.length(_digits(value))
     is_kind = {k: value.rlike(f"^(?:{p})$") for k, p in PATTERNS.items()}
@@ -227,15 +242,18 @@ def pseudonym(value: Column, key: str) -> Column:
 
 
 def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
-    """Replace the personal data in ``column`` by pseudonyms.
+    """Replace the personal data in ``column`` by pseudonyms under the secret ``key``.
 
+    The key reaches the workers as the value of a one-row table. It is no part
+    of the plan, which Spark prints and logs.
     A null text stays null and a text without personal data stays as it is.
     Repeated rows get equal results, an empty table gives an empty one, and
     other columns pass through untouched.
     """
-    text = F.col(column)
+    secret = docs.sparkSession.createDataFrame([(key,)], f"{KEY_COLUMN} string")
+    text, key = F.col(column), F.col(KEY_COLUMN)
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     joined = F.array_join(
         F.zip_with(F.split(text, ANY, -1), F.transform(found, lambda v: pseudonym(v, key)), lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))), ""
     )
-    return docs.withColumn(column, F.when(text.rlike(ANY), joined).otherwise(text))
+    return with_constants(docs, secret).withColumn(column, F.when(text.rlike(ANY), joined).otherwise(text)).drop(KEY_COLUMN)

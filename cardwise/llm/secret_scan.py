@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -35,6 +37,11 @@ UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 # Words and numbers joined by signs, such as user_id_2024 or build-12.
 IDENTIFIER = re.compile(r"([A-Z]*[a-z]+|[A-Z]+|[0-9]+)([_/=+-]+([A-Z]*[a-z]+|[A-Z]+|[0-9]+))*[_/=+-]*")
 CHARS_PER_TOKEN = 2.5
+# A single word of one case, perhaps capitalised. Rare words take short tokens too, so it must do even worse.
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+WORD_CHARS_PER_TOKEN = 2.0
+# Longer strings are tokenized in parts of so many characters.
+PART_CHARS = 4_096
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -44,7 +51,13 @@ def is_known(value: str) -> bool:
     if value.isdigit() or not any(c.isalnum() for c in value):
         return True
     digest = len(value) in DIGEST_LENGTHS and re.fullmatch("[0-9A-Fa-f]+", value)
-    return bool(digest or UUID.fullmatch(value) or IDENTIFIER.fullmatch(value))
+    return bool(digest or UUID.fullmatch(value) or (IDENTIFIER.fullmatch(value) and not WORD.fullmatch(value)))
+
+
+def looks_random(value: str, vocabulary: tiktoken.Encoding) -> bool:
+    """True if tokens of ``value`` are as short as those of random characters."""
+    tokens = sum(len(vocabulary.encode_ordinary(value[at : at + PART_CHARS])) for at in range(0, len(value), PART_CHARS))
+    return len(value) < tokens * (WORD_CHARS_PER_TOKEN if WORD.fullmatch(value) else CHARS_PER_TOKEN)
 
 
 @lru_cache(maxsize=2)
@@ -68,11 +81,11 @@ def find_spans(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[str, int,
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     taken = sorted((start, end) for _, start, end in spans)
+    starts = [start for start, _ in taken]
+    furthest = [0, *accumulate((end for _, end in taken), max)]  # end of the first n spans
     for m in CANDIDATE.finditer(text):
-        value = m[0]
-        if is_known(value) or len(value) >= CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(value)):
-            continue
-        if all(end <= m.start() or start >= m.end() for start, end in taken):
+        free = furthest[bisect_left(starts, m.end())] <= m.start()
+        if free and not is_known(m[0]) and looks_random(m[0], vocabulary):
             spans.append(("random", *m.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -21,12 +21,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwise.llm.common import bound_batches
-from cardwise.llm.pieces import ChunkTable, blocks
+from cardwise.llm.bpe_counts import byte_letters
+from cardwise.llm.pieces import SPLIT, ChunkTable, blocks, encode_by_piece
 
 BLOCK = 128
 # Share of a block's ids that its width must fit; the others are exceptions.
@@ -89,18 +91,29 @@ def unpack(packed: Packed, first: int, last: int) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _library_table(path: str) -> ChunkTable:
-    """Chunks encoded by the tokenizers library with the vocabulary at ``path``."""
+    """Chunks encoded by the tokenizers library with the byte-level vocabulary at ``path``.
+
+    The library's model gets piece by piece what its own splitting would hand
+    it, which spares most of the time that it takes for short texts.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    tokenize, letters = tokenizer.model.tokenize, dict(enumerate(byte_letters()))
+    special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+    split, split_special = regex.compile(SPLIT).findall, regex.compile(f"({'|'.join(map(regex.escape, special)) or '(?!)'})").split
+
+    def find(chunk: str) -> list[str]:
+        parts = split_special(chunk)  # texts and, between them, special tokens
+        return split(chunk) if len(parts) == 1 else [p for part in parts for p in ([part] if part in special else split(part))]
 
-    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [[special[p]] if p in special else [t.id for t in tokenize(p.encode().decode("latin-1").translate(letters))] for p in pieces]
         lengths = np.array([len(x) for x in ids], np.int64)
         return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
 
-    return ChunkTable(encode)
+    return ChunkTable(lambda chunks: encode_by_piece(chunks, find, encode))
 
 
 def _segment(part: int, number: int, doc_ids: list, ids: list[np.ndarray], lengths: list[np.ndarray]) -> pa.RecordBatch:

@@ -7,8 +7,9 @@ product of the remaining lengths. A pair whose partial sum plus that bound
 stays below the query's current k-th score is skipped, and a query ends once
 even parallel vectors would. What survives is scored exactly in integers.
 
-Queries and candidates meet in blocks of bounded size. Every block returns
-its best k per query, and those are ranked once more.
+Candidates form blocks of bounded size by falling length. All queries first meet
+the block of the longest, and its k-th score tells each query which of the other
+blocks could hold anything better. The best of all blocks are ranked once more.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.llm.common import cut_lineage
-from cardwise.llm.vectors import EXACT, as_matrix, quantized
+from cardwise.llm.vectors import EXACT, as_matrix, components, quantized
+from cardwise.operators.common import with_constants
+from cardwise.operators.ranking import numbered
 
 QUERY_BLOCK = 4_096
 CANDIDATE_BLOCK = 16_384
@@ -53,11 +56,12 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def search_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, k: int
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, k: int, floor: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best candidates of each query: rows of query id, candidate id and score.
 
-    An id that several rows share takes one place, with its best score.
+    Scores below a query's ``floor`` are left out. An id that several rows
+    share takes one place, with its best score.
     """
     order = np.argsort(-(vectors.astype(np.float64) ** 2).sum(axis=1), kind="stable")
     ids, vectors = ids[order], vectors[order]
@@ -70,7 +74,7 @@ def search_block(
     kind = np.float64 if small else np.int64
 
     best = np.empty((0, 3), np.int64)  # query's row, score, candidate id
-    floor = np.full(len(queries), -np.inf)
+    floor = floor.astype(np.float64)
     at, step = 0, FIRST_STEP
     while at < len(ids):
         part = slice(at, at + step)
@@ -87,6 +91,8 @@ def search_block(
         exact = queries[open_[some_rows]].astype(kind) @ vectors[part][some_columns].astype(kind).T
         scores = exact[row_at, column_at].astype(np.int64)
         good = scores >= floor[open_[rows]]
+        if not good.any():
+            continue
         found = np.column_stack([open_[rows[good]], scores[good], ids[part][columns[good]]])
         best = np.concatenate([best, found])
         # Copies of a candidate must not take places from others, nor raise the floor.
@@ -111,32 +117,40 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float, id_column:
     with zeros. Of rows that repeat an id, the best-scoring one is listed.
     An empty table gives an empty one.
     """
-    valid = cut_lineage(
-        vectors.select(F.col(id_column).cast("long").alias("id"), quantized(F.col(vector_column), scale).alias("vector"), is_query.alias("asks")).filter(
-            "id is not null and vector is not null"
-        )
-    )
-    n, asking, width = valid.agg(F.count("*"), F.count_if("asks"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
-    width = max(width, 1)
-    axes = principal_axes(valid, width)
-    slices, groups = -(-n // CANDIDATE_BLOCK) or 1, -(-asking // QUERY_BLOCK) or 1
-
-    def dealt(count: int) -> Column:
-        return F.pmod(F.xxhash64("id", "vector"), F.lit(count)).cast("int")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    queries = valid.filter("asks").select(dealt(groups).alias("query_block"), every(slices).alias("slice"), "id", "vector")
-    candidates = valid.select(every(groups).alias("query_block"), dealt(slices).alias("slice"), "id", "vector")
+    scaled = vectors.select(F.col(id_column).cast("long").alias("id"), quantized(F.col(vector_column), scale).alias("vector"), is_query.alias("asks"))
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    valid = scaled.filter("id IS NOT NULL AND vector IS NOT NULL").withColumn("length", F.sqrt(square))
+    candidates = cut_lineage(numbered(valid, [F.col("length").desc(), F.col("id")]).withColumn("slice", F.floor((F.col("number") - 1) / CANDIDATE_BLOCK)))
+    width = max(1, components(candidates))
+    axes = principal_axes(candidates, width)
+    queries = candidates.filter("asks").select("id", "vector", "length")
+    groups = -(-queries.count() // QUERY_BLOCK) or 1
 
     def search(asked: pa.Table, given: pa.Table) -> pa.Table:
         sides = [(t["id"].to_numpy(), as_matrix(t["vector"], width)) for t in (asked, given)]
-        query_id, found, score = search_block(*sides[0], *sides[1], axes, k)
+        query_id, found, score = search_block(*sides[0], *sides[1], axes, k, asked["floor"].to_numpy())
         return pa.table({"query_id": query_id, "id": found, "score": score})
 
-    keys = ["query_block", "slice"]
-    found = queries.groupBy(keys).cogroup(candidates.groupBy(keys)).applyInArrow(search, "query_id long, id long, score long")
+    def meet(asking: DataFrame, given: DataFrame) -> DataFrame:
+        """The best of every slice that a query asks; ``asking`` has ``slice`` and ``floor``."""
+        keys = ["query_block", "slice"]
+        block = F.pmod(F.xxhash64("id", "vector"), F.lit(groups)).cast("int")
+        # Aliases tell the columns from those of the queries, which come from the same table.
+        own = [F.col(c).alias(c) for c in ("slice", "id", "vector")]
+        copies = given.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("query_block"), *own)
+        asked = asking.select(block.alias("query_block"), "slice", "id", "vector", "floor")
+        return asked.groupBy(keys).cogroup(copies.groupBy(keys)).applyInArrow(search, "query_id long, id long, score long")
+
+    lowest = F.lit(float("-inf"))
+    longest = cut_lineage(meet(queries.withColumns({"slice": F.lit(0).cast("long"), "floor": lowest}), candidates.filter("slice = 0")))
+    reached = longest.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor"))
+    # One number per further slice: the length of its longest vector, which bounds all scores there.
+    reach = candidates.filter("slice > 0").groupBy("slice").agg(F.max("length").alias("length")).agg(F.collect_list(F.struct("slice", "length")).alias("reach"))
+    floors = queries.join(reached, F.col("id") == F.col("query_id"), "left").withColumn("floor", F.coalesce("floor", lowest))
+    promising = F.filter("reach", lambda s: s["length"] * F.col("length") * (1 + SLACK) + SLACK >= F.col("floor"))
+    further = with_constants(floors, reach).select("id", "vector", "floor", F.explode(promising["slice"]).alias("slice"))
+    found = longest.unionByName(meet(further, candidates.filter("slice > 0")))
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id"))
     once = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     return once.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")

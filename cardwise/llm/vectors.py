@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to here integer products are exact in double precision.
 EXACT = 2.0**53
+# Matrices of components by components must fit the driver and every worker.
+MOST_COMPONENTS = 8_192
 
 
 def quantized(vector: Column, scale: float) -> Column:
@@ -18,6 +20,14 @@ def quantized(vector: Column, scale: float) -> Column:
     return F.when(finite, F.transform(wide, lambda x: F.floor(x * scale)))
 
 
+def components(vectors: DataFrame) -> int:
+    """Length of the longest ``vector``, 0 if there is none."""
+    longest = vectors.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
+    if longest > MOST_COMPONENTS:
+        raise ValueError(f"a vector has {longest} components; at most {MOST_COMPONENTS} are supported")
+    return longest
+
+
 def as_matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     """Rows of a list column, filled up with zeros to ``width``."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

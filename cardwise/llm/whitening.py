@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from cardwise.llm.common import cut_lineage
 from cardwise.llm.vectors import as_matrix, quantized
+from cardwise.llm.vectors import components as longest
 
 EXACT_SUM = pa.decimal128(38, 0)
 # Numbers are squared in two halves, the lower of so many bits, to stay within 64 bits.
@@ -163,7 +164,7 @@ def whiten(vectors: DataFrame, components: int, scale: float, id_column: str, ve
     x: Column = quantized(F.col(vector_column), scale)
     valid = cut_lineage(vectors.select(F.col(id_column), x.alias("vector")).filter("vector is not null"))
     distinct = cut_lineage(valid.select("vector").distinct())
-    width = distinct.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
+    width = longest(distinct)
     components = min(components, width)
     fitted = fit(distinct, width)
     error = identity_error(project(distinct, fitted, components), components) if components else None
