@@ -47,8 +47,10 @@ def cross_sell_offers(lines: DataFrame, receipts: DataFrame, audience: DataFrame
     best_first = F.array_sort(F.collect_list(F.struct((-F.col("confidence")).alias("order"), "b")))
     partners = product_pairs(basket, least_together).groupBy("a").agg(best_first.alias("partners"))
 
-    documents = valid_receipts(receipts).select("card", "doc_id").join(audience.select("card"), "card", "left_semi").distinct()
-    bought = documents.join(basket, "doc_id").select("card", F.explode("products").alias("product")).groupBy("card").agg(F.collect_set("product").alias("bought"))
+    # Products are gathered per card before the audience is picked: a busy card is then one row.
+    documents = valid_receipts(receipts).select("card", "doc_id").join(basket, "doc_id")
+    histories = documents.select("card", F.explode("products").alias("product")).groupBy("card").agg(F.collect_set("product").alias("bought"))
+    bought = histories.join(audience.select("card"), "card", "left_semi")
     suggested = bought.select("card", "bought", F.explode("bought").alias("a")).join(partners, "a")
     nearest = F.slice("partners", 1, F.size("bought"))
     new = F.get(F.array_except(nearest["b"], "bought"), F.lit(0))
