@@ -11,8 +11,9 @@ probabilities are averaged over several samples.
 
 The corpus is first stored as blocks of documents whose words are numbered
 within the block. From then on only distinct words and distinct pairs of words
-of blocks travel: their counts to the model, and their probabilities back to
-the blocks. Frequent pairs are thus reduced before any exchange.
+of blocks travel, as sorted and compressed keys, and answers come back in the
+order of the keys. Most pairs occur once in a corpus: they need no sampling, so
+that only their number for each word enters the model.
 """
 
 from __future__ import annotations
@@ -23,16 +24,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwise.llm.common import bound_batches, store
+from cardwise.llm.common import bound_batches, discard, store
 
 # No word holds a space, so its hash can stand for the end of a text. It also precedes every text.
 END = b" "
-BLOCK_WORDS = 5_000_000
+BLOCK_WORDS = 2_000_000
 
 CONCENTRATION = 1.0
 # Sampling passes over all words; the first ones only settle the seating.
@@ -44,9 +46,10 @@ FEW, NODES = 256, 48
 NEGLIGIBLE = 35.0
 
 _BLOCKS = "block long, ids array<long>, held array<boolean>, lengths array<int>, tokens binary, words binary"
-# What is known of a word: its count, its probability in the parent and the parent's share after it, for each sample.
+# What is known of a word: its count, what its restaurant adds to a word seen there once, and
+# for each sample its probability in the parent and the parent's share after it.
 _SHARES = [f"p{i}" for i in range(KEPT)] + [f"g{i}" for i in range(KEPT)]
-_FACTS = ["c", *_SHARES]
+_FACTS = ["c", "once", *_SHARES]
 
 
 def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -66,7 +69,7 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
             words = list(numbers)
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
             row = {
-                "block": (part << 32) + count, "ids": ids, "held": held, "lengths": [len(t) for t in texts], "tokens": _planes(np.concatenate(texts)),
+                "block": (part << 32) + count, "ids": ids, "held": held, "lengths": [len(t) for t in texts], "tokens": _pack(np.concatenate(texts)),
                 "words": hashes.tobytes(),
             }
             return pa.RecordBatch.from_pylist([row], schema=schema)
@@ -90,9 +93,46 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     return store(docs.select(F.col("doc_id").cast("long"), "text", held_out).mapInArrow(numbered, _BLOCKS), "lm-blocks")
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """All lowest bytes, then all second bytes and so on: the high ones are alike and compress well."""
-    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers: all lowest bytes, then all second bytes and so on, as the high ones are alike."""
+    planes = np.ascontiguousarray(numbers.astype(np.int64, copy=False)).view(np.uint8).reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    return planes.T.copy().view(np.int64).ravel()
+
+
+def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *[_unpack(x.as_py()) for x in column]])
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending unsigned keys by their differences."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)).view(np.int64))
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed).view(np.uint64), dtype=np.uint64)
+
+
+def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for the hashes of two words."""
+    key = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
+    key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return key ^ (key >> np.uint64(32))
+
+
+def _bucket(key: Column, buckets: int) -> Column:
+    """The bucket that ``_cuts`` puts a key in."""
+    return F.shiftrightunsigned(F.shiftrightunsigned(key, 32) * F.lit(buckets).cast("long"), 32).cast("int")
+
+
+def _cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each of ``buckets`` equal ranges of hashes starts in ascending ``keys``, and the end."""
+    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
 
 
 def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -102,27 +142,109 @@ def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     that of the word.
     """
     lengths = np.array(row["lengths"], np.int64)
-    tokens = np.frombuffer(row["tokens"], np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+    tokens = _unpack(row["tokens"])
     words = np.frombuffer(row["words"], np.int64)
-    pairs = tokens.astype(np.int64)
+    pairs = tokens.copy()
     # Every text closes with an end, which is thus also the word before the next text.
-    pairs[1:] += tokens[:-1] * np.int64(len(words))
-    pairs[0] += tokens[lengths[0] - 1] * np.int64(len(words))
+    pairs[1:] += tokens[:-1] * len(words)
+    pairs[0] += tokens[lengths[0] - 1] * len(words)
     return tokens, pairs, words, lengths
 
 
-def _training_counts(blocks: DataFrame) -> DataFrame:
-    """How often each ``word`` follows each ``context``, the word before, in the training texts."""
+def _keys_of(seen: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys of a block's distinct pairs ``seen``, and the place of each in ``seen``."""
+    keys = _pair_keys(words[seen // len(words)], words[seen % len(words)])
+    order = np.argsort(keys)
+    return keys[order], order
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+_TEXTS = ["block", "held", "lengths", "tokens", "words"]
+
+
+def _pair_counts(blocks: DataFrame, buckets: int) -> DataFrame:
+    """How often the pairs of each block occur in all training texts.
+
+    A row per ``block`` and ``bucket`` of its pairs. ``answer`` has twice the
+    count for each pair in ascending order of keys, plus one in the first block
+    that trains with it. ``keys`` are those of pairs that occur more than once.
+    """
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 _, pairs, words, lengths = _read(row)
-                seen, counts = np.unique(pairs[np.repeat(~np.array(row["held"], bool), lengths)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words[seen // len(words)]), pa.array(words[seen % len(words)]), pa.array(counts)], names=["context", "word", "n"])
+                seen, at = np.unique(pairs, return_inverse=True)
+                n = np.bincount(at[np.repeat(~np.array(row["held"], bool), lengths)], minlength=len(seen))
+                keys, order = _keys_of(seen, words)
+                cuts = _cuts(keys, buckets)
+                parts = [(_pack_keys(keys[a:b]), _pack(n[order[a:b]])) for a, b in zip(cuts, cuts[1:])]
+                columns = [pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, row["block"])), *[pa.array(x, pa.binary()) for x in zip(*parts)]]
+                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "block", "keys", "n"])
+
+    def summed(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("block")
+        keys = [_unpack_keys(x.as_py()) for x in rows["keys"]]
+        n = _unpack_all(rows["n"])
+        at = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        total = np.bincount(at, weights=n).astype(np.int64)[at]
+        trained, first = np.flatnonzero(n), np.zeros(len(n), np.int64)
+        first[trained[np.unique(at[trained], return_index=True)[1]]] = 1
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        answers = [_pack(x) for x in np.split(2 * total + first, ends)]
+        often = [_pack_keys(k[t > 1]) for k, t in zip(keys, np.split(total, ends))]
+        return pa.Table.from_arrays([rows["block"], rows["bucket"], pa.array(answers, pa.binary()), pa.array(often, pa.binary())], names=["block", "bucket", "answer", "keys"])
+
+    rows = blocks.select(_TEXTS).mapInArrow(asked, "bucket int, block long, keys binary, n binary")
+    return rows.groupBy("bucket").applyInArrow(summed, "block long, bucket int, answer binary, keys binary")
+
+
+def _training_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """How often (``n``) each ``word`` follows each ``context``, the word before, if more than once.
+
+    Pairs that occur once are counted by words, in rows without a context:
+    ``n`` of them end in the word, ``begun`` begin with it.
+    """
 
-    rows = blocks.select("held", "lengths", "tokens", "words").mapInArrow(counted, "context long, word long, n long")
-    return rows.groupBy("context", "word").agg(F.sum("n").alias("n"))
+    def named(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,) = texts.to_pylist()
+        _, pairs, words, _ = _read(row)
+        seen = np.unique(pairs)
+        _, order = _keys_of(seen, words)
+        answer = _unpack_all(answers.sort_by("bucket")["answer"])
+        seen, n = seen[order][answer % 2 == 1], answer[answer % 2 == 1] // 2
+        context, word = np.divmod(seen, len(words))
+        ended, begun = (np.bincount(x[n == 1], minlength=len(words)) for x in (word, context))
+        some = np.flatnonzero(ended + begun)
+        often = n > 1
+        columns = [
+            pa.concat_arrays([pa.array(words[context[often]]), pa.nulls(len(some), pa.int64())]),
+            *[pa.array(np.concatenate(x)) for x in ((words[word[often]], words[some]), (n[often], ended[some]), (np.zeros(often.sum(), np.int64), begun[some]))],
+        ]
+        return pa.Table.from_arrays(columns, names=["context", "word", "n", "begun"])
+
+    answers = counts.select("block", "bucket", "answer").groupBy("block")
+    return blocks.select(_TEXTS).groupBy("block").cogroup(answers).applyInArrow(named, "context long, word long, n long, begun long")
+
+
+def _answers(questions: DataFrame, known: DataFrame, facts: list[str], buckets: int) -> DataFrame:
+    """The ``facts`` of each ``key`` that blocks ask for, one fact after another; NaN for unknown keys."""
+
+    def answered(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys = np.append(known["key"].to_numpy().view(np.uint64), np.uint64(0))
+        order = np.argsort(keys[:-1])
+        values = np.array([known[f].to_numpy()[order] for f in facts]).reshape(len(facts), -1)
+        values = np.column_stack([values, np.full(len(facts), np.nan)])
+        keys[:-1] = keys[order]
+        out = []
+        for row in asked["keys"]:
+            wanted = _unpack_keys(row.as_py())
+            at = np.searchsorted(keys[:-1], wanted)
+            at[keys[at] != wanted] = len(order)
+            out.append(_pack(values[:, at].ravel().view(np.int64)))
+        return pa.Table.from_arrays([asked["block"], asked["bucket"], pa.array(out, pa.binary())], names=["block", "bucket", "answer"])
+
+    rows = known.select(_bucket(F.col("key"), buckets).alias("bucket"), "key", *[F.col(f).cast("double") for f in facts])
+    return questions.groupBy("bucket").cogroup(rows.groupBy("bucket")).applyInArrow(answered, "block long, bucket int, answer binary")
 
 
 @lru_cache(maxsize=2)
@@ -179,7 +301,7 @@ def seat(customers: np.ndarray, tables: np.ndarray, served: np.ndarray, all_serv
     is a random number from 0 to 1 for each group.
     """
     discount, parent_discount = discounts
-    out, waiting, upto = np.ones(len(customers), np.int64), np.flatnonzero(customers > 1), 16
+    out, waiting, upto = np.ones(len(customers), np.int64), np.flatnonzero(customers > 1), 4
     while len(waiting):
         late = []
         for at in np.array_split(waiting, -(-len(waiting) * upto // (1 << 20))):
@@ -210,54 +332,83 @@ def _sampled(groups: DataFrame, words: DataFrame, all_served: int, discounts: tu
             yield pa.RecordBatch.from_arrays([batch.column("context"), batch.column("word"), batch.column("n"), pa.array(new), pa.array(sums)], names=names)
 
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(number), "context", "word"), 11) * F.lit(2.0**-53)
-    here = words.select(F.col("word").alias("context"), "tables")
-    known = groups.join(words.select("word", "served"), "word").join(here, "context").withColumn("chance", chance)
+    # Each word has one row, so that a partition's words fit a hash table, which spares sorting the groups twice.
+    here = words.select(F.col("word").alias("context"), "tables").hint("shuffle_hash")
+    known = groups.join(words.select("word", "served").hint("shuffle_hash"), "word").join(here, "context").withColumn("chance", chance)
     return known.mapInArrow(resampled, groups.schema)
 
 
-def _word_totals(groups: DataFrame) -> DataFrame:
+def _word_totals(groups: DataFrame, single: DataFrame) -> DataFrame:
     """Per word its count ``c``, the tables it is ``served`` at, and the ``guests`` and ``tables`` of the restaurant it names."""
-    dishes = groups.groupBy("word").agg(F.sum("n").alias("c"), F.sum("t").alias("served"))
-    places = groups.groupBy(F.col("context").alias("word")).agg(F.sum("n").alias("guests"), F.sum("t").alias("tables"))
-    return store(dishes.join(places, "word", "left").fillna(0), "lm-words")
+    none = F.lit(0).cast("long")
+    rows = groups.select("word", F.col("n").alias("c"), F.col("t").alias("served"), none.alias("guests"), none.alias("tables"))
+    rows = rows.unionAll(groups.select("context", none, none, "n", "t")).unionAll(single.select("word", "ended", "ended", "begun", "begun"))
+    totals = rows.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("c", "served", "guests", "tables")])
+    return store(totals.filter("c > 0"), "lm-words")
 
 
-def _discount(rows: DataFrame, count: str) -> float:
+def _discount(once: int, twice: int) -> float:
     """The usual estimate from how many counts are one and two."""
-    once, twice = rows.agg(F.count_if(F.col(count) == 1), F.count_if(F.col(count) == 2)).first()
     return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
 
-def train(counts: DataFrame) -> tuple[DataFrame, DataFrame, list[float], int, int]:
+def train(counts: DataFrame, stored: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame, list[float], int, int]:
     """Sample the seating of ``counts``: how often (``n``) each ``word`` follows each ``context``.
 
+    Pairs that occur once may also come summed by words, in rows without a
+    context: ``n`` of them end in the word and ``begun`` begin with it.
+
     Returns two tables. Per word: its count ``c``, its probability in the
-    parent (``p0`` and so on, one per sample) and the share that the parent has
-    in what follows the word (``g0`` and so on). Per pair: ``own``, what the
-    restaurant itself adds to the probability. The probability of a word after
-    another is ``own`` plus the mean of ``g`` times ``p``. Also returns ``p`` of
-    an unknown word, the number of training tokens and of distinct ones.
+    parent (``p0`` and so on, one per sample), the share that the parent has
+    in what follows the word (``g0`` and so on), and ``once``, which is ``own``
+    of pairs that begin with it and occur once. Per pair with a context:
+    ``own``, what the restaurant itself adds to the probability. The
+    probability of a word after another is ``own`` plus the mean of ``g`` times
+    ``p``. Also returns ``p`` of an unknown word, the number of training tokens
+    and of distinct ones. ``stored`` gets the tables that both are read from,
+    for the caller to discard after use.
     """
-    counts = store(counts.select("context", "word", "n"), "lm-counts")
+    stored = [] if stored is None else stored
+    if "begun" not in counts.columns:
+        counts = counts.withColumn("begun", F.lit(0).cast("long"))
+    counts = store(counts.select("context", "word", "n", "begun"), "lm-counts")
     # A lone customer has a table of its own, whatever the others do.
-    alone = counts.filter("n = 1").select("*", F.lit(1).cast("long").alias("t"), F.lit(KEPT).cast("long").alias("sum_t"))
-    groups = counts.filter("n > 1").select("*", F.lit(1).cast("long").alias("t"), F.lit(0).cast("long").alias("sum_t"))
-    words = _word_totals(alone.unionByName(groups))
-    discounts = discount, parent_discount = _discount(counts, "n"), _discount(words, "served")
-    samples, unknown = words.select("word", "c", "guests"), []
+    alone = counts.filter("context is not null and n = 1").select("context", "word", "n", F.lit(1).cast("long").alias("t"), F.lit(KEPT).cast("long").alias("sum_t"))
+    groups = counts.filter("context is not null and n > 1").select("context", "word", "n", F.lit(1).cast("long").alias("t"), F.lit(0).cast("long").alias("sum_t"))
+    single = counts.filter("context is null").select("word", F.col("n").alias("ended"), "begun")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    single = single.unionAll(alone.select("word", one, none)).unionAll(alone.select("context", none, one))
+    single = store(single.groupBy("word").agg(F.sum("ended").alias("ended"), F.sum("begun").alias("begun")), "lm-single")
+    words = _word_totals(groups, single)
+    once = single.agg(F.coalesce(F.sum("ended"), F.lit(0))).first()[0]
+    served = words.agg(F.count_if(F.col("served") == 1), F.count_if(F.col("served") == 2)).first()
+    discounts = discount, parent_discount = _discount(once, groups.filter("n = 2").count()), _discount(*served)
+    guests = F.col("guests") + CONCENTRATION
+    samples, unknown = None, []
     for number in range(PASSES):
         all_served = words.agg(F.coalesce(F.sum("served"), F.lit(0))).first()[0]
-        groups = store(_sampled(groups, words, all_served, discounts, number), "lm-seating")
-        words = _word_totals(alone.unionByName(groups))
+        seated = store(_sampled(groups, words, all_served, discounts, number), "lm-seating")
+        if number:
+            discard(groups)
+        if number <= SETTLING:
+            discard(words)
+        groups = seated
+        words = _word_totals(groups, single)
         if number >= SETTLING:
             all_served, distinct, tokens = words.agg(F.coalesce(F.sum("served"), F.lit(0)), F.count("*"), F.coalesce(F.sum("c"), F.lit(0))).first()
-            chance = (F.col("served") - parent_discount) / (CONCENTRATION + all_served)
-            share = (CONCENTRATION + discount * F.col("tables")) / (CONCENTRATION + F.col("guests"))
-            samples = samples.join(words.select("word", chance.alias(f"p{len(unknown)}"), share.alias(f"g{len(unknown)}")), "word")
+            chance = ((F.col("served") - parent_discount) / (CONCENTRATION + all_served)).alias(f"p{len(unknown)}")
+            share = ((CONCENTRATION + discount * F.col("tables")) / guests).alias(f"g{len(unknown)}")
+            stored.append(words)
+            if samples is None:
+                samples = words.select("word", "c", ((1 - discount) / guests).alias("once"), chance, share)
+            else:
+                samples = samples.join(words.select("word", chance, share), "word")
             unknown.append((CONCENTRATION + parent_discount * distinct) / (CONCENTRATION + all_served))
-    own = (F.col("n") - discount * F.col("sum_t") / KEPT) / (CONCENTRATION + F.col("guests"))
-    guests = words.select(F.col("word").alias("context"), "guests")
-    pairs = alone.unionByName(groups).join(guests, "context").select("context", "word", own.alias("own"))
+    discard(single)
+    stored += [counts, groups]
+    own = (F.col("n") - discount * F.col("sum_t") / KEPT) / guests
+    here = words.select(F.col("word").alias("context"), "guests")
+    pairs = alone.unionByName(groups).join(here, "context").select("context", "word", own.alias("own"))
     return samples.select("word", *_FACTS), pairs, unknown, tokens, distinct
 
 
@@ -274,46 +425,55 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     bound_batches(docs.sparkSession)
     blocks = _blocks(docs, held_out)
-    words_known, pairs_known, unknown, tokens, distinct = train(_training_counts(blocks))
+    buckets = max(1, blocks.count())
+    pair_counts = store(_pair_counts(blocks, buckets), "lm-pairs")
+    words_known, pairs_known, unknown, tokens, distinct = train(_training_counts(blocks, pair_counts), stored := [])
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words in zip(*batch.columns):
-                hashes = np.frombuffer(words.as_py(), np.int64)
-                places = np.arange(len(hashes), dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), block.as_py())), pa.array(places), pa.array(hashes)], names=["block", "at", "word"])
-
-    def asked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                _, pairs, words, _ = _read(row)
-                seen = np.unique(pairs)
-                places = np.arange(len(seen), dtype=np.int32) + np.int32(len(_FACTS) * len(words))
-                columns = [pa.array(np.full(len(seen), row["block"])), pa.array(places), pa.array(words[seen // len(words)]), pa.array(words[seen % len(words)])]
-                yield pa.RecordBatch.from_arrays(columns, names=["block", "at", "context", "word"])
-
-    # Answers are single numbers with their places: the facts of each word in turn, then one number per pair.
-    facts = F.posexplode(F.array(*[F.col(c).cast("double") for c in _FACTS])).alias("fact", "value")
-    of_words = blocks.select("block", "words").mapInArrow(asked, "block long, at int, word long").join(words_known, "word").select("block", "at", facts)
-    pair = F.xxhash64("context", "word").alias("pair")
-    questions = blocks.select("block", "lengths", "tokens", "words").mapInArrow(asked_pairs, "block long, at int, context long, word long")
-    of_pairs = questions.select("block", "at", pair).join(pairs_known.select(pair, "own"), "pair").select("block", "at", F.col("own").alias("value"))
-    answers = of_words.select("block", (F.col("at") * len(_FACTS) + F.col("fact")).alias("at"), "value").unionByName(of_pairs)
+                keys = np.sort(np.frombuffer(words.as_py(), np.uint64))
+                cuts = _cuts(keys, buckets)
+                columns = [pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, block.as_py()))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([_pack_keys(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["bucket", "block", "keys"])
+
+    @F.arrow_udf("long")
+    def pair_key(context: pa.Array, word: pa.Array) -> pa.Array:
+        return pa.array(_pair_keys(context.to_numpy(), word.to_numpy()).view(np.int64))
+
+    pairs_known = pairs_known.select(pair_key("context", "word").alias("key"), "own")
+    of_pairs = store(_answers(pair_counts.select("bucket", "block", "keys"), pairs_known, ["own"], buckets), "lm-own")
+    questions = blocks.select("block", "words").mapInArrow(asked, "bucket int, block long, keys binary")
+    of_words = store(_answers(questions, words_known.withColumnRenamed("word", "key"), _FACTS, buckets), "lm-facts")
+    for table in stored:
+        discard(table)
+    answers = [t.select("block", "bucket", "answer", F.lit(i).alias("about")) for i, t in enumerate((pair_counts, of_pairs, of_words))]
 
     def scored(texts: pa.Table, found: pa.Table) -> pa.Table:
-        parts = [_scores(row, found) for row in texts.to_pylist()]
-        return pa.concat_tables(parts)
-
-    def _scores(row: dict, found: pa.Table) -> pa.Table:
+        (row,) = texts.to_pylist()
         of_token, pairs, words, lengths = _read(row)
+        found = found.sort_by("bucket")
+        counts, often, facts = (found.filter(pc.field("about") == i)["answer"] for i in range(3))
         seen, pair_at = np.unique(pairs, return_inverse=True)
+        del pairs
         # Without an answer, a word has no count, the probability of the unknown, and all that follows it comes from the parent.
-        values = np.concatenate([np.tile([0.0, *unknown, *[1.0] * KEPT], len(words)), np.zeros(len(seen))])
-        values[found["at"].to_numpy()] = found["value"].to_numpy()
-        of_word, own = values[: len(_FACTS) * len(words)].reshape(-1, len(_FACTS)), values[len(_FACTS) * len(words) :]
-        count, chance, share = of_word[:, 0], of_word[:, 1 : 1 + KEPT], of_word[:, 1 + KEPT :]
+        of_word, places = np.empty((len(_FACTS), len(words))), np.argsort(words.view(np.uint64))
+        done = 0
+        for part in facts:
+            values = _unpack(part.as_py()).view(np.float64).reshape(len(_FACTS), -1)
+            of_word[:, places[done : done + values.shape[1]]] = values
+            done += values.shape[1]
+        for values, missing in zip(of_word, [0.0, 0.0, *unknown, *[1.0] * KEPT]):
+            values[np.isnan(values)] = missing
+        count, once, chance, share = of_word[0], of_word[1], of_word[2 : 2 + KEPT], of_word[2 + KEPT :]
+        _, order = _keys_of(seen, words)
+        context, word = np.divmod(seen, len(words))
+        n = _unpack_all(counts) // 2
+        own = np.zeros(len(seen))
+        own[order[n == 1]] = once[context[order[n == 1]]]
+        own[order[n > 1]] = _unpack_all(often).view(np.float64)
         for i in range(KEPT):
-            own += share[seen // len(words), i] * chance[seen % len(words), i] / KEPT
+            own += share[i][context] * chance[i][word] / KEPT
         starts = np.cumsum(lengths) - lengths
         base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
         per_text = [np.add.reduceat(x, starts) for x in ((count > 0)[of_token].astype(np.int64), base[of_token], np.log10(own)[pair_at])]
@@ -322,4 +482,5 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         return pa.Table.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, schema)
+    found = answers[0].unionAll(answers[1]).unionAll(answers[2])
+    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(scored, schema)
