@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.llm import byte_bpe, jobs, mixing, pseudonyms, quality, simhash
-from cardwise.llm.common import bound_batches, read_corpus, store
+from cardwise.llm.common import BATCH_BYTES, bound_batches, read_corpus, store
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, checked by decoding them again."""
-    bound_batches(spark)
+    # A worker holds a batch as texts, as ids and as decoded bytes at once.
+    bound_batches(spark, BATCH_BYTES // 4)
     ranks = jobs.tokenizer_file(jobs.RANKS_FILE)
     encoded = docs.select("doc_id", "source", "text", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
     same = byte_bpe.decode(F.col("ids"), ranks) == F.coalesce(F.col("text"), F.lit("")).cast("binary")
