@@ -32,9 +32,11 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
 
 
-def latest_per_key(spark: SparkSession, table: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The row of the latest micro-batch for each key of a batch-keyed table."""
+def latest_per_key(spark: SparkSession, table: str, keys: list[str], columns: list[str], among: DataFrame | None = None) -> DataFrame:
+    """The row of the latest micro-batch for each key of a batch-keyed table, or for the keys found in ``among``."""
     df = spark.read.parquet(table)
+    if among is not None:
+        df = df.join(among, keys, "left_semi")
     latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in columns])).alias("_v")
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
 

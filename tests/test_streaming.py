@@ -48,3 +48,19 @@ def test_class_change_alerts_name_the_customers_who_moved(spark, tmp_path):
     moved = {r.card: (r.old_class, r.new_class) for r in second if r.old_class != r.new_class}
     assert moved == {"1": ("C", "A"), "9": ("A", "B"), "6": ("B", "C")}
     assert all((r.old_class, r.old_campaign) != (r.new_class, r.new_campaign) for r in second)
+
+
+def test_shared_cards_are_alerted_once_with_counts_kept_on_disk(spark, tmp_path):
+    uploads, counts, alerts, checkpoint = (str(tmp_path / n) for n in ("uploads", "counts", "alerts", "checkpoint"))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    # The house card passes two receipts in the first upload and goes on buying; the others never do.
+    for rows in ([(DAY, "1", 1)] * 3 + [(DAY, "2", 1)], [(DAY, "1", 1), (DAY, "2", 1)]):
+        _upload(spark, uploads, *rows)
+        query = metrics.start_shared_card_alerts(receipt_stream(spark, uploads), counts, alerts, checkpoint, limit=2)
+        run_until_idle(query)
+        assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(provider) == before
+    assert [tuple(r) for r in spark.read.parquet(alerts).select("card", "day", "receipts_at_alert").collect()] == [("1", DAY.date(), 3)]
+    current = latest_per_key(spark, counts, ["card", "day"], ["receipts"], among=spark.read.parquet(alerts))
+    assert [tuple(r) for r in current.collect()] == [("1", DAY.date(), 4)]
