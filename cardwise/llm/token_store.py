@@ -17,7 +17,6 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -101,19 +100,42 @@ def _library_table(path: str) -> ChunkTable:
 
     tokenizer = Tokenizer.from_file(path)
     tokenize, letters = tokenizer.model.tokenize, dict(enumerate(byte_letters()))
+    space = letters[ord(" ")]
     special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
     split, split_special = regex.compile(SPLIT).findall, regex.compile(f"({'|'.join(map(regex.escape, special)) or '(?!)'})").split
 
     def find(chunk: str) -> list[str]:
+        # A space and ASCII letters are one piece, and a sign after them is another.
+        if chunk[0] == " " and chunk.isascii():
+            if chunk[1:].isalpha():
+                return [chunk]
+            if chunk[1:-1].isalpha() and not chunk[-1].isalnum():
+                return [chunk[:-1], chunk[-1]]
+        return split(chunk)
+
+    def find_special(chunk: str) -> list[str]:
         parts = split_special(chunk)  # texts and, between them, special tokens
-        return split(chunk) if len(parts) == 1 else [p for part in parts for p in ([part] if part in special else split(part))]
+        return [p for part in parts for p in ([part] if part in special else split(part))]
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [[special[p]] if p in special else [t.id for t in tokenize(p.encode().decode("latin-1").translate(letters))] for p in pieces]
-        lengths = np.array([len(x) for x in ids], np.int64)
-        return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
-
-    return ChunkTable(lambda chunks: encode_by_piece(chunks, find, encode))
+        ids: list[int] = []
+        lengths = np.empty(len(pieces), np.int64)
+        for i, piece in enumerate(pieces):
+            if piece in special:
+                found = [special[piece]]
+            else:
+                # Of the printable ASCII bytes, only the space has another letter.
+                plain = piece.isascii() and piece.isprintable()
+                found = [t.id for t in tokenize(piece.replace(" ", space) if plain else piece.encode().decode("latin-1").translate(letters))]
+            lengths[i] = len(found)
+            ids += found
+        return np.array(ids, np.int32), lengths
+
+    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        joined = "".join(chunks)
+        return encode_by_piece(chunks, find_special if any(token in joined for token in special) else find, encode)
+
+    return ChunkTable(encode_chunks)
 
 
 def _segment(part: int, number: int, doc_ids: list, ids: list[np.ndarray], lengths: list[np.ndarray]) -> pa.RecordBatch:
