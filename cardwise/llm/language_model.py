@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,14 +43,41 @@ PASSES, SETTLING = 4, 1
 KEPT = PASSES - SETTLING
 # Up to so many customers, ways to seat them are counted by recursion, beyond by an integral over so many nodes.
 FEW, NODES = 256, 48
+# Log weights of seatings that a worker keeps for each limit on tables.
+WAYS_KEPT = 4_000_000
 # Numbers of tables are considered until their log weight is this far below the best.
 NEGLIGIBLE = 35.0
 
 _BLOCKS = "block long, ids array<long>, held array<boolean>, lengths array<int>, tokens binary, words binary"
-# What is known of a word: its count, what its restaurant adds to a word seen there once, and
-# for each sample its probability in the parent and the parent's share after it.
-_SHARES = [f"p{i}" for i in range(KEPT)] + [f"g{i}" for i in range(KEPT)]
-_FACTS = ["c", "once", *_SHARES]
+# What is known of a word: its count, the guests of the restaurant it names, and for each sample the
+# tables it is served at and those of its restaurant. Whole numbers, mostly small, take little room.
+_FACTS = ["c", "guests", *[f"served{i}" for i in range(KEPT)], *[f"tables{i}" for i in range(KEPT)]]
+
+
+class Seating(NamedTuple):
+    """What turns the numbers of customers and tables into probabilities, for columns and arrays alike."""
+
+    discount: float
+    parent_discount: float
+    all_served: list[int]
+    tokens: int
+    distinct: int
+
+    def chance(self, sample: int, served):
+        """Probability in the parent of a word served at so many tables."""
+        return (served - self.parent_discount) / (CONCENTRATION + self.all_served[sample])
+
+    def unknown(self, sample: int) -> float:
+        """Probability in the parent of a word never seen."""
+        return (CONCENTRATION + self.parent_discount * self.distinct) / (CONCENTRATION + self.all_served[sample])
+
+    def share(self, tables, guests):
+        """The parent's share in a restaurant."""
+        return (CONCENTRATION + self.discount * tables) / (guests + CONCENTRATION)
+
+    def own(self, n, sum_t, guests):
+        """What a restaurant itself adds to a word with ``n`` customers and ``sum_t`` tables in all samples."""
+        return (n - self.discount * sum_t / KEPT) / (guests + CONCENTRATION)
 
 
 def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -63,34 +91,50 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
         )
         numbers: defaultdict[bytes, int] = defaultdict()
         numbers.default_factory = numbers.__len__
-        ids, held, texts = [], [], []
+        ids, held, lengths, tokens, size = [], [], [], [], 0
 
         def block() -> pa.RecordBatch:
             words = list(numbers)
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-            row = {
-                "block": (part << 32) + count, "ids": ids, "held": held, "lengths": [len(t) for t in texts], "tokens": _pack(np.concatenate(texts)),
-                "words": hashes.tobytes(),
-            }
-            return pa.RecordBatch.from_pylist([row], schema=schema)
+            values = [part << 32 | count, ids, held, np.concatenate(lengths), _pack(np.concatenate(tokens)), hashes.tobytes()]
+            return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
-        size = 0
         for batch in batches:
-            for doc_id, text, is_held in zip(*batch.columns):
-                words = (text.as_py() or "").encode().lower().split()
-                words.append(END)
-                ids.append(doc_id.as_py())
-                held.append(bool(is_held.as_py()))
-                texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                size += len(words)
+            names, codes, ends = _coded(batch["text"])
+            doc_ids, is_held = batch["doc_id"].to_pylist(), batch["held"].to_pylist()
+            first = 0
+            while first < len(ends):
+                start = ends[first - 1] if first else 0
+                last = min(len(ends), 1 + int(np.searchsorted(ends, start + BLOCK_WORDS - size)))
+                of_texts = codes[start : ends[last - 1]]
+                used = np.flatnonzero(np.bincount(of_texts, minlength=len(names)))
+                number = np.zeros(len(names), np.int32)
+                number[used] = [numbers[names[i]] for i in used]
+                tokens.append(number[of_texts])
+                ids += doc_ids[first:last]
+                held += is_held[first:last]
+                lengths.append(np.diff(ends[first:last], prepend=start))
+                size += len(of_texts)
+                first = last
                 if size >= BLOCK_WORDS:
                     yield block()
                     numbers.clear()
-                    ids, held, texts, size, count = [], [], [], 0, count + 1
+                    ids, held, lengths, tokens, size, count = [], [], [], [], 0, count + 1
         if ids:
             yield block()
 
-    return store(docs.select(F.col("doc_id").cast("long"), "text", held_out).mapInArrow(numbered, _BLOCKS), "lm-blocks")
+    return store(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held")).mapInArrow(numbered, _BLOCKS), "lm-blocks")
+
+
+def _coded(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words of some texts, all their words as places in that list with ``END`` after each text, and where each text ends."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    found = split.flatten().dictionary_encode()
+    names, codes = found.dictionary.cast(pa.binary()).to_pylist(), found.indices.to_numpy()
+    # White space at either end of a text leaves an empty string there.
+    word = codes != names.index(b"") if b"" in names else np.ones(len(codes), bool)
+    ends = np.append(0, np.cumsum(word))[split.offsets.to_numpy()[1:]]
+    return [*names, END], np.insert(codes[word], ends, len(names)), ends + np.arange(1, len(ends) + 1)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -151,6 +195,13 @@ def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return tokens, pairs, words, lengths
 
 
+def _distinct(pairs: np.ndarray, lengths: np.ndarray, held: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a block, ascending, and how often each occurs in its training texts."""
+    ordered = np.sort(2 * pairs + np.repeat(~np.array(held, bool), lengths))
+    starts = np.flatnonzero(np.diff(ordered >> 1, prepend=-1))
+    return ordered[starts] >> 1, np.add.reduceat(ordered & 1, starts)
+
+
 def _keys_of(seen: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ascending keys of a block's distinct pairs ``seen``, and the place of each in ``seen``."""
     keys = _pair_keys(words[seen // len(words)], words[seen % len(words)])
@@ -173,8 +224,7 @@ def _pair_counts(blocks: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 _, pairs, words, lengths = _read(row)
-                seen, at = np.unique(pairs, return_inverse=True)
-                n = np.bincount(at[np.repeat(~np.array(row["held"], bool), lengths)], minlength=len(seen))
+                seen, n = _distinct(pairs, lengths, row["held"])
                 keys, order = _keys_of(seen, words)
                 cuts = _cuts(keys, buckets)
                 parts = [(_pack_keys(keys[a:b]), _pack(n[order[a:b]])) for a, b in zip(cuts, cuts[1:])]
@@ -207,8 +257,8 @@ def _training_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
 
     def named(texts: pa.Table, answers: pa.Table) -> pa.Table:
         (row,) = texts.to_pylist()
-        _, pairs, words, _ = _read(row)
-        seen = np.unique(pairs)
+        _, pairs, words, lengths = _read(row)
+        seen, _ = _distinct(pairs, lengths, row["held"])
         _, order = _keys_of(seen, words)
         answer = _unpack_all(answers.sort_by("bucket")["answer"])
         seen, n = seen[order][answer % 2 == 1], answer[answer % 2 == 1] // 2
@@ -227,23 +277,23 @@ def _training_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _answers(questions: DataFrame, known: DataFrame, facts: list[str], buckets: int) -> DataFrame:
-    """The ``facts`` of each ``key`` that blocks ask for, one fact after another; NaN for unknown keys."""
+    """The ``facts`` of each ``key`` that blocks ask for, one fact after another; 0 for unknown keys."""
 
     def answered(asked: pa.Table, known: pa.Table) -> pa.Table:
         keys = np.append(known["key"].to_numpy().view(np.uint64), np.uint64(0))
         order = np.argsort(keys[:-1])
         values = np.array([known[f].to_numpy()[order] for f in facts]).reshape(len(facts), -1)
-        values = np.column_stack([values, np.full(len(facts), np.nan)])
+        values = np.column_stack([values, np.zeros(len(facts), np.int64)])
         keys[:-1] = keys[order]
         out = []
         for row in asked["keys"]:
             wanted = _unpack_keys(row.as_py())
             at = np.searchsorted(keys[:-1], wanted)
             at[keys[at] != wanted] = len(order)
-            out.append(_pack(values[:, at].ravel().view(np.int64)))
+            out.append(_pack(values[:, at].ravel()))
         return pa.Table.from_arrays([asked["block"], asked["bucket"], pa.array(out, pa.binary())], names=["block", "bucket", "answer"])
 
-    rows = known.select(_bucket(F.col("key"), buckets).alias("bucket"), "key", *[F.col(f).cast("double") for f in facts])
+    rows = known.select(_bucket(F.col("key"), buckets).alias("bucket"), "key", *facts)
     return questions.groupBy("bucket").cogroup(rows.groupBy("bucket")).applyInArrow(answered, "block long, bucket int, answer binary")
 
 
@@ -259,21 +309,31 @@ def _few_ways(discount: float) -> np.ndarray:
     return ways[:, 1:]
 
 
-@lru_cache(maxsize=8192)
 def log_ways(n: int, upto: int, discount: float) -> np.ndarray:
     """Log weight of all seatings of ``n`` customers at 1, 2, ... ``upto`` tables, up to a constant of ``n``.
 
-    A table of m customers weighs (1 - d)(2 - d)...(m - 1 - d). The sum over
-    seatings at t tables is n! / (d^t t!) times the coefficient of x^n in
-    (1 - (1 - x)^d)^t. It is integrated along a parabola around the cut from 1,
-    through the saddle point, where nothing cancels.
+    A table of m customers weighs (1 - d)(2 - d)...(m - 1 - d).
     """
     out = np.full(upto, -np.inf)
     if n <= FEW:
         out[: min(n, upto)] = _few_ways(discount)[n, : min(n, upto)]
         return out
-    t = np.arange(1.0, min(upto, n - 1) + 1)
-    low, high = np.full(len(t), -60.0), np.full(len(t), -1e-9)
+    shared = min(upto, n - 1)
+    out[:shared] = _many_ways(np.array([n]), shared, discount)[0]
+    if upto >= n:
+        out[n - 1] = n * np.log(discount) - np.cumsum(np.log(discount * np.arange(1, n + 1)))[-1]
+    return out
+
+
+def _many_ways(n: np.ndarray, upto: int, discount: float) -> np.ndarray:
+    """A row of ``log_ways`` for each of ``n``, all above ``upto``.
+
+    The sum over seatings at t tables is n! / (d^t t!) times the coefficient of
+    x^n in (1 - (1 - x)^d)^t. It is integrated along a parabola around the cut
+    from 1, through the saddle point, where nothing cancels.
+    """
+    n, t = n[:, None], np.arange(1.0, upto + 1)
+    low, high = np.full((len(n), upto), -60.0), np.full((len(n), upto), -1e-9)
     for _ in range(30):
         middle = (low + high) / 2
         y = np.exp(middle)
@@ -283,14 +343,30 @@ def log_ways(n: int, upto: int, discount: float) -> np.ndarray:
     power = y**discount
     bend = t * discount * power * ((1 - discount) * (1 - power) - discount * power) / (1 - power) ** 2 + n * (y / (1 - y)) ** 2
     step = 0.2 / np.sqrt(np.maximum(1, 2 * bend))
-    turn = 1 + 1j * np.arange(NODES) * step[:, None]
-    x = 1 - y[:, None] * turn**2
-    height = t[:, None] * np.log(1 - power[:, None] * turn ** (2 * discount)) - n * np.log(x)
-    parts = (np.exp(height - height[:, :1].real) * y[:, None] * turn / x).real
-    out[: len(t)] = height[:, 0].real + np.log((parts.sum(axis=1) - parts[:, 0] / 2) * step * 2 / np.pi)
-    if upto >= n:
-        out[n - 1] = n * np.log(discount)
-    return out - np.cumsum(np.log(discount * np.arange(1, upto + 1)))
+    turn = 1 + 1j * np.arange(NODES) * step[..., None]
+    x = 1 - y[..., None] * turn**2
+    height = t[:, None] * np.log(1 - power[..., None] * turn ** (2 * discount)) - n[..., None] * np.log(x)
+    parts = (np.exp(height - height[..., :1].real) * y[..., None] * turn / x).real
+    out = height[..., 0].real + np.log((parts.sum(axis=-1) - parts[..., 0] / 2) * step * 2 / np.pi)
+    return out - np.cumsum(np.log(discount * t))
+
+
+@lru_cache(maxsize=32)
+def _ways_found(upto: int, discount: float) -> dict[int, np.ndarray]:
+    return {}
+
+
+def _ways_of(sizes: np.ndarray, upto: int, discount: float) -> np.ndarray:
+    """A row of ``log_ways`` for each of ``sizes``. Those found are kept for later calls, as they recur."""
+    found = _ways_found(upto, discount)
+    if len(found) * upto > WAYS_KEPT:
+        found.clear()
+    new = np.array([n for n in sizes.tolist() if n not in found], np.int64)
+    together = new > max(FEW, upto)
+    found.update((n, log_ways(n, upto, discount)) for n in new[~together].tolist())
+    for part in np.array_split(new[together], 1 + together.sum() * upto // (1 << 13)):
+        found.update(zip(part.tolist(), _many_ways(part, upto, discount)))
+    return np.stack([found[n] for n in sizes.tolist()])
 
 
 def seat(customers: np.ndarray, tables: np.ndarray, served: np.ndarray, all_served: int, discounts: tuple[float, float], chance: np.ndarray) -> np.ndarray:
@@ -309,7 +385,7 @@ def seat(customers: np.ndarray, tables: np.ndarray, served: np.ndarray, all_serv
             opened = np.log(CONCENTRATION + discount * (tables[at, None] + more)) + np.log(served[at, None] + more - parent_discount)
             opened -= np.log(CONCENTRATION + all_served + more)
             sizes, size_at = np.unique(customers[at], return_inverse=True)
-            weight = np.stack([log_ways(int(n), upto, discount) for n in sizes])[size_at]
+            weight = _ways_of(sizes, upto, discount)[size_at]
             weight[:, 1:] += np.cumsum(opened, axis=1)
             weight -= weight.max(axis=1, keepdims=True)
             done = (customers[at] <= upto) | (weight[:, -1] < -NEGLIGIBLE)
@@ -352,28 +428,18 @@ def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
 
-def train(counts: DataFrame, stored: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame, list[float], int, int]:
-    """Sample the seating of ``counts``: how often (``n``) each ``word`` follows each ``context``.
-
-    Pairs that occur once may also come summed by words, in rows without a
-    context: ``n`` of them end in the word and ``begun`` begin with it.
+def _seated(counts: DataFrame, stored: list[DataFrame]) -> tuple[DataFrame, DataFrame, Seating]:
+    """Sample the seating of ``counts`` (see ``train``).
 
-    Returns two tables. Per word: its count ``c``, its probability in the
-    parent (``p0`` and so on, one per sample), the share that the parent has
-    in what follows the word (``g0`` and so on), and ``once``, which is ``own``
-    of pairs that begin with it and occur once. Per pair with a context:
-    ``own``, what the restaurant itself adds to the probability. The
-    probability of a word after another is ``own`` plus the mean of ``g`` times
-    ``p``. Also returns ``p`` of an unknown word, the number of training tokens
-    and of distinct ones. ``stored`` gets the tables that both are read from,
-    for the caller to discard after use.
+    Returns ``_FACTS`` per word; ``n`` and ``sum_t``, the tables in all samples,
+    per pair with a context; and what turns them into probabilities. ``stored``
+    gets the tables that both are read from, for the caller to discard after use.
     """
-    stored = [] if stored is None else stored
     if "begun" not in counts.columns:
         counts = counts.withColumn("begun", F.lit(0).cast("long"))
     counts = store(counts.select("context", "word", "n", "begun"), "lm-counts")
     # A lone customer has a table of its own, whatever the others do.
-    alone = counts.filter("context is not null and n = 1").select("context", "word", "n", F.lit(1).cast("long").alias("t"), F.lit(KEPT).cast("long").alias("sum_t"))
+    alone = store(counts.filter("context is not null and n = 1").select("context", "word", "n", F.lit(KEPT).cast("long").alias("sum_t")), "lm-alone")
     groups = counts.filter("context is not null and n > 1").select("context", "word", "n", F.lit(1).cast("long").alias("t"), F.lit(0).cast("long").alias("sum_t"))
     single = counts.filter("context is null").select("word", F.col("n").alias("ended"), "begun")
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
@@ -382,34 +448,51 @@ def train(counts: DataFrame, stored: list[DataFrame] | None = None) -> tuple[Dat
     words = _word_totals(groups, single)
     once = single.agg(F.coalesce(F.sum("ended"), F.lit(0))).first()[0]
     served = words.agg(F.count_if(F.col("served") == 1), F.count_if(F.col("served") == 2)).first()
-    discounts = discount, parent_discount = _discount(once, groups.filter("n = 2").count()), _discount(*served)
-    guests = F.col("guests") + CONCENTRATION
-    samples, unknown = None, []
+    discounts = _discount(once, groups.filter("n = 2").count()), _discount(*served)
+    samples, served_in = None, []
     for number in range(PASSES):
         all_served = words.agg(F.coalesce(F.sum("served"), F.lit(0))).first()[0]
         seated = store(_sampled(groups, words, all_served, discounts, number), "lm-seating")
-        if number:
-            discard(groups)
+        discard(groups if number else counts)
         if number <= SETTLING:
             discard(words)
         groups = seated
         words = _word_totals(groups, single)
         if number >= SETTLING:
             all_served, distinct, tokens = words.agg(F.coalesce(F.sum("served"), F.lit(0)), F.count("*"), F.coalesce(F.sum("c"), F.lit(0))).first()
-            chance = ((F.col("served") - parent_discount) / (CONCENTRATION + all_served)).alias(f"p{len(unknown)}")
-            share = ((CONCENTRATION + discount * F.col("tables")) / guests).alias(f"g{len(unknown)}")
+            seats = [F.col(c).alias(f"{c}{len(served_in)}") for c in ("served", "tables")]
             stored.append(words)
-            if samples is None:
-                samples = words.select("word", "c", ((1 - discount) / guests).alias("once"), chance, share)
-            else:
-                samples = samples.join(words.select("word", chance, share), "word")
-            unknown.append((CONCENTRATION + parent_discount * distinct) / (CONCENTRATION + all_served))
+            samples = words.select("word", "c", "guests", *seats) if samples is None else samples.join(words.select("word", *seats), "word")
+            served_in.append(all_served)
     discard(single)
-    stored += [counts, groups]
-    own = (F.col("n") - discount * F.col("sum_t") / KEPT) / guests
-    here = words.select(F.col("word").alias("context"), "guests")
-    pairs = alone.unionByName(groups).join(here, "context").select("context", "word", own.alias("own"))
-    return samples.select("word", *_FACTS), pairs, unknown, tokens, distinct
+    stored += [alone, groups]
+    return samples.select("word", *_FACTS), alone.unionByName(groups.select(alone.columns)), Seating(*discounts, served_in, tokens, distinct)
+
+
+def train(counts: DataFrame, stored: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame, list[float], int, int]:
+    """Sample the seating of ``counts``: how often (``n``) each ``word`` follows each ``context``.
+
+    Pairs that occur once may also come summed by words, in rows without a
+    context: ``n`` of them end in the word and ``begun`` begin with it.
+
+    Returns two tables. Per word: its count ``c``, its probability in the
+    parent (``p0`` and so on, one per sample), the share that the parent has
+    in what follows the word (``g0`` and so on), and ``once``, which is ``own``
+    of pairs that begin with it and occur once. Per pair with a context:
+    ``own``, what the restaurant itself adds to the probability. The
+    probability of a word after another is ``own`` plus the mean of ``g`` times
+    ``p``. Also returns ``p`` of an unknown word, the number of training tokens
+    and of distinct ones. ``stored`` gets the tables that both are read from,
+    for the caller to discard after use.
+    """
+    words, pairs, seating = _seated(counts, [] if stored is None else stored)
+    guests = F.col("guests")
+    chances = [seating.chance(i, F.col(f"served{i}")).alias(f"p{i}") for i in range(KEPT)]
+    shares = [seating.share(F.col(f"tables{i}"), guests).alias(f"g{i}") for i in range(KEPT)]
+    own = seating.own(F.col("n"), F.col("sum_t"), guests).alias("own")
+    pairs = pairs.join(words.select(F.col("word").alias("context"), "guests"), "context").select("context", "word", own)
+    words = words.select("word", "c", seating.own(F.lit(1), F.lit(KEPT), guests).alias("once"), *chances, *shares)
+    return words, pairs, [seating.unknown(i) for i in range(KEPT)], seating.tokens, seating.distinct
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -427,7 +510,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     blocks = _blocks(docs, held_out)
     buckets = max(1, blocks.count())
     pair_counts = store(_pair_counts(blocks, buckets), "lm-pairs")
-    words_known, pairs_known, unknown, tokens, distinct = train(_training_counts(blocks, pair_counts), stored := [])
+    words_known, pairs_known, seating = _seated(_training_counts(blocks, pair_counts), stored := [])
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -441,8 +524,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def pair_key(context: pa.Array, word: pa.Array) -> pa.Array:
         return pa.array(_pair_keys(context.to_numpy(), word.to_numpy()).view(np.int64))
 
-    pairs_known = pairs_known.select(pair_key("context", "word").alias("key"), "own")
-    of_pairs = store(_answers(pair_counts.select("bucket", "block", "keys"), pairs_known, ["own"], buckets), "lm-own")
+    pairs_known = pairs_known.select(pair_key("context", "word").alias("key"), "sum_t")
+    of_pairs = store(_answers(pair_counts.select("bucket", "block", "keys"), pairs_known, ["sum_t"], buckets), "lm-own")
     questions = blocks.select("block", "words").mapInArrow(asked, "bucket int, block long, keys binary")
     of_words = store(_answers(questions, words_known.withColumnRenamed("word", "key"), _FACTS, buckets), "lm-facts")
     for table in stored:
@@ -456,29 +539,29 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         counts, often, facts = (found.filter(pc.field("about") == i)["answer"] for i in range(3))
         seen, pair_at = np.unique(pairs, return_inverse=True)
         del pairs
-        # Without an answer, a word has no count, the probability of the unknown, and all that follows it comes from the parent.
-        of_word, places = np.empty((len(_FACTS), len(words))), np.argsort(words.view(np.uint64))
+        # Without an answer, a word has no count and all that follows it comes from the parent.
+        of_word, places = np.empty((len(_FACTS), len(words)), np.int64), np.argsort(words.view(np.uint64))
         done = 0
         for part in facts:
-            values = _unpack(part.as_py()).view(np.float64).reshape(len(_FACTS), -1)
+            values = _unpack(part.as_py()).reshape(len(_FACTS), -1)
             of_word[:, places[done : done + values.shape[1]]] = values
             done += values.shape[1]
-        for values, missing in zip(of_word, [0.0, 0.0, *unknown, *[1.0] * KEPT]):
-            values[np.isnan(values)] = missing
-        count, once, chance, share = of_word[0], of_word[1], of_word[2 : 2 + KEPT], of_word[2 + KEPT :]
+        count, guests, served, tables = of_word[0], of_word[1], of_word[2 : 2 + KEPT], of_word[2 + KEPT :]
         _, order = _keys_of(seen, words)
         context, word = np.divmod(seen, len(words))
         n = _unpack_all(counts) // 2
-        own = np.zeros(len(seen))
-        own[order[n == 1]] = once[context[order[n == 1]]]
-        own[order[n > 1]] = _unpack_all(often).view(np.float64)
+        sum_t = np.where(n == 1, KEPT, 0)
+        sum_t[n > 1] = _unpack_all(often)
+        own = np.empty(len(seen))
+        own[order] = seating.own(n, sum_t, guests[context[order]])
         for i in range(KEPT):
-            own += share[i][context] * chance[i][word] / KEPT
+            chance = np.where(count > 0, seating.chance(i, served[i]), seating.unknown(i))
+            own += seating.share(tables[i], guests)[context] * chance[word] / KEPT
         starts = np.cumsum(lengths) - lengths
-        base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
+        base = np.log10((count + 0.5) / (seating.tokens + 0.5 * (seating.distinct + 1)))
         per_text = [np.add.reduceat(x, starts) for x in ((count > 0)[of_token].astype(np.int64), base[of_token], np.log10(own)[pair_at])]
         columns = [pa.array(row["ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(lengths), pa.array(per_text[0])]
-        columns += [pa.array(np.full(len(lengths), tokens, np.int64)), pa.array(per_text[1]), pa.array(per_text[2])]
+        columns += [pa.array(np.full(len(lengths), seating.tokens, np.int64)), pa.array(per_text[1]), pa.array(per_text[2])]
         return pa.Table.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
